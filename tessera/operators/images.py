@@ -67,6 +67,7 @@ def map_images(
     content: str = "content",
     keep_failures: bool = False,
     rows_per_batch: int = 32,
+    params: Sequence[str] = (),
 ) -> DataFrame:
     """Decode ``content`` and apply ``kernel`` to every image, one Arrow batch at a time.
 
@@ -76,6 +77,7 @@ def map_images(
     kept with null outputs, ``ok`` false and the message in ``error``.
     """
     keep = list(keep)
+    params = [p for p in params if p not in keep]
     extra = _parse_datatype_string(out_schema)
     fields = list(extra.fields)
     status = ["ok boolean", "error string"] if keep_failures else []
@@ -89,7 +91,7 @@ def map_images(
 
     def run(batches):
         for batch in batches:
-            cols = {k: batch.column(k) for k in keep}
+            cols = {k: batch.column(k) for k in keep + params}
             blobs = batch.column(content).to_pylist()
             for start in range(0, len(blobs), rows_per_batch):
                 stop = min(start + rows_per_batch, len(blobs))
@@ -98,7 +100,7 @@ def map_images(
                 for i in range(start, stop):
                     try:
                         img = imaging.decode_image(blobs[i])
-                        values = kernel(img)
+                        values = kernel(img, **{p: cols[p][i].as_py() for p in params}) if params else kernel(img)
                         err = None
                     except imaging.DecodeError as exc:
                         if not keep_failures:
@@ -118,7 +120,7 @@ def map_images(
                     )
 
     ship_package(df.sparkSession)
-    return df.select(*keep, content).mapInArrow(run, StructType(out_struct.fields))
+    return df.select(*keep, *params, content).mapInArrow(run, StructType(out_struct.fields))
 
 
 def decode_facts(listing: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:
@@ -217,6 +219,38 @@ def pixel_moments(df: DataFrame, keep: Sequence[str], size: int = SCAN_SIZE) ->
     return map_images(df, run, "n bigint, s double, ss double", keep, rows_per_batch=1024)
 
 
+def embed(
+    df: DataFrame,
+    keep: Sequence[str],
+    mean: float = SCAN_PIXEL_MEAN,
+    std: float = SCAN_PIXEL_STD,
+    grid: int = 8,
+    size: int = SCAN_SIZE,
+    augment: bool = False,
+) -> DataFrame:
+    """Frozen embedding: the model-input spec, optional flip/rotate/zoom, then grid x grid average pooling.
+
+    With ``augment`` the rows must carry ``flip`` (boolean), ``angle``
+    (degrees) and ``scale``; rotation and zoom resample separately, bilinear
+    with border padding. The embedding has 3 * grid * grid values.
+    """
+
+    def run(img, flip=False, angle=0.0, scale=1.0):
+        x = model_input(img, size, mean, std)
+        if flip:
+            x = imaging.flip_horizontal(x)
+        if angle:
+            x = imaging.affine_bilinear_border(x, imaging.rotation_matrix(angle))
+        if scale != 1.0:
+            x = imaging.affine_bilinear_border(x, np.array([[scale, 0.0], [0.0, scale]]))
+        c = x.shape[0]
+        pooled = x.reshape(c, grid, size // grid, grid, size // grid).mean(axis=(2, 4))
+        return {"embedding": pooled.reshape(-1)}
+
+    params = ["flip", "angle", "scale"] if augment else []
+    return map_images(df, run, "embedding array<double>", keep, rows_per_batch=256, params=params)
+
+
 def score_brightness(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Stand-in scorer: logit 10 m - 5 from the mean RGB value m in [0, 1]; failures kept."""
 

@@ -20,7 +20,7 @@ def _run_batch_log(spark: SparkSession, data_dir: str, with_rollup: bool) -> str
 
 
 INGEST_BATCH_LOG_SQL = """
-SELECT run_id, phase, epoch, batch_idx, metric, step, value, batch_size, logged_at FROM (
+SELECT run_id, phase, epoch, batch_idx, metric, step, value, batch_size, CAST(logged_at AS TIMESTAMP) AS logged_at FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id, phase, epoch, batch_idx, metric
     ORDER BY logged_at DESC, ingested_at DESC, value DESC NULLS LAST) AS rn FROM batch_log) WHERE rn = 1"""
 
