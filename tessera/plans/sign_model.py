@@ -43,7 +43,7 @@ def evaluate_head(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
     return acc.withColumn("_k", F.lit(1)).join(ce.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
-def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 3, lr: float = 0.003, weight_decay: float = 1e-3) -> dict:
+def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 3, lr: float = 0.02, weight_decay: float = 1e-3) -> dict:
     """Fit, evaluate, log and save the sign classifier; returns paths and the chosen epoch."""
     table = sign_plan.sign_rows(spark, data_dir, distinct=False, row_id=True)
     sign_plan.check_schema(table)
