@@ -276,3 +276,27 @@ SELECT run_id, epoch,
   + avg(CASE WHEN 1 - CAST(score AS DOUBLE) <= 0 THEN 100 ELSE least(-ln(1 - CAST(score AS DOUBLE)), 100) END) FILTER (WHERE kind = 'fake') AS loss_d,
   avg(CASE WHEN score <= 0 THEN 100 ELSE least(-ln(score), 100) END) FILTER (WHERE kind = 'fake_g') AS loss_g
 FROM (SELECT run_id, epoch, kind, CAST(score AS DOUBLE) AS score FROM critic_scores) GROUP BY run_id, epoch"""
+
+
+def sign_confusion_pairs(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Per sign run, the most frequent wrong (label, predicted) pairs with their share of the label's rows."""
+    from pyspark.sql import Window
+
+    conf = _conf(spark, data_dir)
+    support = conf.groupBy("run_id", "label").agg(F.sum("rows").alias("label_rows"))
+    wrong = conf.filter(F.col("label") != F.col("predicted")).join(support, ["run_id", "label"])
+    w = Window.partitionBy("run_id").orderBy(F.col("rows").desc(), "label", "predicted")
+    return (
+        wrong.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= top)
+        .select("run_id", "rank", "label", "predicted", "rows", (F.col("rows") / F.col("label_rows")).alias("share"))
+    )
+
+
+SIGN_CONFUSION_PAIRS_SQL = f"""
+WITH conf AS (SELECT run_id, label, predicted, count(*) AS rows FROM {_SIGN_ROWS} GROUP BY ALL),
+sup AS (SELECT run_id, label, sum(rows) AS label_rows FROM conf GROUP BY ALL)
+SELECT run_id, rank, label, predicted, rows, share FROM (
+  SELECT c.run_id, CAST(row_number() OVER (PARTITION BY c.run_id ORDER BY rows DESC, c.label, predicted) AS INTEGER) AS rank,
+    c.label, predicted, rows, rows / label_rows AS share
+  FROM conf c JOIN sup USING (run_id, label) WHERE c.label <> predicted) WHERE rank <= 5"""

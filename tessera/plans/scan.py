@@ -187,29 +187,30 @@ def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_manifest(manifest: DataFrame, out_dir: str) -> dict:
-    """Write the train_val and test CSV files and a per-split class report."""
-    cols = ["image_index", "finding_label", "target"]
-    paths = {}
-    for split in ("train_val", "test"):
-        paths[split] = f"{out_dir}/{split}.csv"
-        write_csv(manifest.filter(F.col("split") == split).select(*cols), paths[split])
-    paths["report"] = f"{out_dir}/report"
-    dataset.manifest_report(manifest).write.mode("overwrite").parquet(paths["report"])
-    return paths
+def write_manifest(manifest: DataFrame, out_dir: str) -> str:
+    """Write the manifest as CSV with header image_index, finding_label, target, one folder per split.
+
+    One pass writes ``split=train_val`` and ``split=test``; the class report
+    is computed from the written files.
+    """
+    path = f"{out_dir}/manifest"
+    manifest.select("image_index", "finding_label", "target", "split").write.partitionBy("split").option(
+        "header", True
+    ).csv(path)
+    return path
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A written manifest, with ``split`` from its folder."""
+    return spark.read.csv(path, header=True, schema="image_index string, finding_label string, target int, split string")
 
 
 def build_scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the manifest, write its two split files and report, and return its rows."""
-    manifest = scan_manifest(spark, data_dir)
+    """Build the manifest, write its split files and class report, and return its rows."""
     out = work_dir(spark, "scan_manifest")
-    write_manifest(manifest, out)
-    schema = "image_index string, finding_label string, target int"
-    parts = [
-        spark.read.csv(f"{out}/{split}.csv", header=True, schema=schema).withColumn("split", F.lit(split))
-        for split in ("train_val", "test")
-    ]
-    return parts[0].unionByName(parts[1])
+    written = read_manifest(spark, write_manifest(scan_manifest(spark, data_dir), out))
+    dataset.manifest_report(written).write.parquet(f"{out}/report")
+    return written
 
 
 BUILD_SCAN_MANIFEST_SQL = r"""

@@ -70,21 +70,25 @@ def check_schema(df: DataFrame) -> None:
         raise ValueError(f"non-integer columns: {bad[:5]}")
 
 
-def validate_pixels(df: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Split rows into a clean table and a quarantine table; returns the quarantine summary."""
+def validate_pixels(df: DataFrame, out_path: str) -> DataFrame:
+    """Write good and bad rows in one pass, as ``quality=clean`` and ``quality=quarantine`` partitions.
+
+    Returns the quarantine summary, read back from its partition only.
+    """
     check_schema(df)
     checked = pixel_checks(df)
     bad = F.col("bad_label") | (F.col("null_pixels") > 0) | (F.col("out_of_range_pixels") > 0)
-    checked.filter(~bad).drop("null_pixels", "out_of_range_pixels", "bad_label").write.parquet(clean_path)
-    checked.filter(bad).write.parquet(quarantine_path)
+    checked.withColumn("quality", F.when(bad, F.lit("quarantine")).otherwise(F.lit("clean"))).write.partitionBy(
+        "quality"
+    ).parquet(out_path)
     spark = df.sparkSession
-    return spark.read.parquet(quarantine_path).select("member", "row_no", "null_pixels", "out_of_range_pixels", "bad_label")
+    quarantine = spark.read.parquet(out_path).filter(F.col("quality") == "quarantine")
+    return quarantine.select("member", "row_no", "null_pixels", "out_of_range_pixels", "bad_label")
 
 
 def validate_sign_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine rows with a bad label or bad pixels; good rows go to a clean table."""
-    out = work_dir(spark, "sign_validation")
-    return validate_pixels(sign_rows(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+    return validate_pixels(sign_rows(spark, data_dir), work_dir(spark, "sign_validation"))
 
 
 def sign_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

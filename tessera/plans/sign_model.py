@@ -43,7 +43,7 @@ def evaluate_head(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
     return acc.withColumn("_k", F.lit(1)).join(ce.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
-def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 3, lr: float = 0.02, weight_decay: float = 1e-3) -> dict:
+def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 5, lr: float = 0.02, weight_decay: float = 1e-3) -> dict:
     """Fit, evaluate, log and save the sign classifier; returns paths and the chosen epoch."""
     table = sign_plan.sign_rows(spark, data_dir, distinct=False, row_id=True)
     sign_plan.check_schema(table)
@@ -66,8 +66,7 @@ def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, p
         r = evaluate_head(head, valid).first()
         return {"monitor": r["accuracy"] if r else None, "valid_acc": r["accuracy"] if r else None, "valid_loss": r["loss"] if r else None}
 
-    plain = train_rows.select("label", _scaled(pixels).alias("features"))
-    head = gradient.class_mean_head(plain, "features", "label", sign_plan.NUM_CLASSES)
+    head = gradient.LinearHead.zeros(784, sign_plan.NUM_CLASSES, "softmax")
     opt = gradient.Adam(lr=lr, weight_decay=weight_decay)
     best, best_epoch, log = gradient.fit_epochs(train_for_epoch, "features", "label", head, opt, evaluate, steps_per_epoch, max_epochs, patience)
     spark.createDataFrame([(json.dumps(best.to_dict()),)], "model string").coalesce(1).write.text(f"{run_dir}/model")

@@ -229,3 +229,39 @@ def fleet_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     return size.join(best, "run_id", "left").join(stop, "run_id", "left").select(
         "run_id", "iterations", F.col("best_iteration").cast("int"), "best_value", F.col("stop_iteration").cast("int")
     )
+
+
+# ---- reports of our own -------------------------------------------------------------------------
+
+def run_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs per experiment and status, their share of the experiment and mean hours of finished runs."""
+    runs = _runs(spark, data_dir)
+    hours = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(3.6e9)
+    per = runs.groupBy("experiment", "status").agg(F.count(F.lit(1)).alias("runs"), F.avg(hours).alias("mean_hours"))
+    return per.withColumn("share", F.col("runs") / F.sum("runs").over(Window.partitionBy("experiment"))).select(
+        "experiment", "status", "runs", "share", "mean_hours"
+    )
+
+
+RUN_STATUS_SUMMARY_SQL = """
+SELECT experiment, status, count(*) AS runs, count(*) / sum(count(*)) OVER (PARTITION BY experiment) AS share,
+  avg((epoch_us(ended_at) - epoch_us(started_at)) / 3.6e9) AS mean_hours
+FROM (SELECT DISTINCT ON (run_id) * FROM runs) GROUP BY experiment, status"""
+
+
+def batch_log_late_arrivals(spark: SparkSession, data_dir: str, late_hours: float = 1.0) -> DataFrame:
+    """Per run: logged rows, rows that reached storage more than ``late_hours`` after logging, and the worst delay."""
+    log = read_table(spark, data_dir, "batch_log")
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("logged_at")) / F.lit(3.6e9)
+    return log.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > late_hours).alias("late_rows"),
+        F.max(delay).alias("max_delay_hours"),
+    )
+
+
+BATCH_LOG_LATE_ARRIVALS_SQL = """
+SELECT run_id, count(*) AS rows,
+  count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(logged_at)) / 3.6e9 > 1.0) AS late_rows,
+  max((epoch_us(ingested_at) - epoch_us(logged_at)) / 3.6e9) AS max_delay_hours
+FROM batch_log GROUP BY run_id"""

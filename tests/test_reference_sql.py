@@ -50,6 +50,9 @@ CASES = [
     (sign, "sign_class_counts"),
     (streams, "ingest_batch_log"),
     (streams, "stream_epoch_rollup"),
+    (training_log, "run_status_summary"),
+    (training_log, "batch_log_late_arrivals"),
+    (evaluation, "sign_confusion_pairs"),
 ]
 
 
