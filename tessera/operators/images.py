@@ -2,8 +2,8 @@
 
 Decoded pixels never cross a shuffle: each kernel reads the encoded bytes,
 decodes and transforms them inside one ``mapInArrow`` task and emits Arrow
-batches of at most ``rows_per_batch`` rows, so a 224x224x3 float image
-(600 KB) cannot blow up a batch. The pixel rows of the sign table are plain
+batches of at most ``rows_per_batch`` rows (8 by default), so 224x224x3 float
+images (600 KB each) cannot blow up a batch. The pixel rows of the sign table are plain
 columns, so their flips and fixed rotations are column reorderings that stay
 in generated code.
 """
@@ -66,7 +66,7 @@ def map_images(
     keep: Sequence[str],
     content: str = "content",
     keep_failures: bool = False,
-    rows_per_batch: int = 32,
+    rows_per_batch: int = 8,
     params: Sequence[str] = (),
 ) -> DataFrame:
     """Decode ``content`` and apply ``kernel`` to every image, one Arrow batch at a time.

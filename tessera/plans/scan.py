@@ -463,7 +463,8 @@ def materialize_features(manifest_names: DataFrame, files: DataFrame, cache_path
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
         rows = images.cached_features(files.join(todo, "image_index", "left_semi"), ["image_index"])
-        rows.write.mode("append").parquet(cache_path)
+        # Small row groups: each row is a 600 KB array.
+        rows.write.mode("append").option("parquet.block.size", 16 << 20).parquet(cache_path)
         written += 1
     return written
 
