@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
@@ -165,3 +165,31 @@ def preview(df: DataFrame, by: str, order: Sequence[str], n: int) -> DataFrame:
 def top_k(df: DataFrame, by: str, k: int, tiebreak: Sequence[str] = ()) -> DataFrame:
     """The k rows with the largest ``by``, ties broken by ``tiebreak`` ascending."""
     return df.orderBy(F.col(by).desc(), *tiebreak).limit(k)
+
+
+def select_renamed(df: DataFrame, renames: dict, columns: Sequence[str]) -> DataFrame:
+    """Rename columns, then keep the export columns in order."""
+    return df.withColumnsRenamed(renames).select(*columns)
+
+
+def fill_missing(df: DataFrame, defaults: dict) -> DataFrame:
+    """Replace nulls per column with a default value."""
+    return df.fillna(defaults)
+
+
+def differs_keep_missing(column: str, value) -> Column:
+    """pandas-style ``!=``: true when the value differs, and also when it is missing."""
+    return ~F.col(column).eqNullSafe(F.lit(value))
+
+
+def sorted_distinct(df: DataFrame, column: str) -> DataFrame:
+    """Distinct values of a column in ascending order."""
+    return df.select(column).distinct().orderBy(column)
+
+
+def concat_listings(*listings: DataFrame) -> DataFrame:
+    """Union of listings by column name, duplicates kept."""
+    out = listings[0]
+    for other in listings[1:]:
+        out = out.unionByName(other)
+    return out
