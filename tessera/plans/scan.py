@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import seeded_uniform, sigmoid, strip_whitespace, threshold
 from ..operators import dataset, images, sampling
-from ..session import read_table, work_dir
+from ..session import read_table, read_wide_arrays, work_dir
 from ..sources.files import write_csv
 
 SEED = sampling.DEFAULT_SEED
@@ -476,4 +476,4 @@ def materialize_scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = work_dir(spark, "scan_feature_cache")
     materialize_features(names, files, cache)
     materialize_features(names, files, cache)
-    return spark.read.parquet(cache)
+    return read_wide_arrays(spark, cache)

@@ -74,3 +74,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("tessera", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def read_wide_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table whose rows hold very large arrays (such as 150,528-value images).
+
+    The vectorized reader fills 4,096-row column batches, which for such rows
+    means gigabytes per batch; nested columns are switched to the row reader,
+    which streams one row at a time. The setting stays on the session.
+    """
+    spark.conf.set("spark.sql.parquet.enableNestedColumnVectorizedReader", "false")
+    return spark.read.parquet(path)
