@@ -172,18 +172,21 @@ def affine_bilinear_border(img: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Resample through an output-to-input map, bilinear, border padding."""
     c, h, w = img.shape
     px, py = _source_grid(h, w, matrix)
-    px = np.clip(px, 0.0, w - 1.0)
-    py = np.clip(py, 0.0, h - 1.0)
-    x0 = np.floor(px).astype(np.int64)
-    y0 = np.floor(py).astype(np.int64)
+    px = np.clip(px, 0.0, w - 1.0).ravel()
+    py = np.clip(py, 0.0, h - 1.0).ravel()
+    x0 = np.floor(px).astype(np.intp)
+    y0 = np.floor(py).astype(np.intp)
     x1 = np.minimum(x0 + 1, w - 1)
     y1 = np.minimum(y0 + 1, h - 1)
     fx = px - x0
     fy = py - y0
-    v = img.astype(np.float64)
-    top = v[:, y0, x0] * (1 - fx) + v[:, y0, x1] * fx
-    bottom = v[:, y1, x0] * (1 - fx) + v[:, y1, x1] * fx
-    return top * (1 - fy) + bottom * fy
+    flat = img.reshape(c, h * w).astype(np.float64, copy=False)
+    r0, r1 = y0 * w, y1 * w
+    a, b = flat[:, r0 + x0], flat[:, r0 + x1]
+    d, e = flat[:, r1 + x0], flat[:, r1 + x1]
+    top = a + (b - a) * fx
+    bottom = d + (e - d) * fx
+    return (top + (bottom - top) * fy).reshape(c, h, w)
 
 
 def nearest_source_index(height: int, width: int, degrees: float) -> np.ndarray:

@@ -120,7 +120,23 @@ def map_images(
                     )
 
     ship_package(df.sparkSession)
-    return df.select(*keep, *params, content).mapInArrow(run, StructType(out_struct.fields))
+    return spread(df.select(*keep, *params, content), keep).mapInArrow(run, StructType(out_struct.fields))
+
+
+def spread(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give CPU-heavy image work at least one partition per core.
+
+    A listing of compact encoded files can sit in one file split, or be
+    coalesced by adaptive execution into one partition, which would decode
+    every image in a single task. When the plan has fewer partitions than the
+    session's default parallelism, rows are hashed by key into that many;
+    only encoded bytes move, never decoded pixels.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    cols = [c for c in key if c in df.columns] or df.columns[:1]
+    return df.repartition(target, *cols)
 
 
 def decode_facts(listing: DataFrame, keep: Sequence[str] = ("path",)) -> DataFrame:

@@ -152,7 +152,7 @@ def augment_pixels(df: DataFrame, key, seed: int = SEED, epoch: int = 0, p_flip:
             yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in fields] + ["data"])
 
     ship_package(df.sparkSession)
-    return packed.mapInArrow(run, StructType(out_schema.fields))
+    return images.spread(packed, list(key)).mapInArrow(run, StructType(out_schema.fields))
 
 
 def augment_sign_train(spark: SparkSession, data_dir: str) -> DataFrame:

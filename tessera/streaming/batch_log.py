@@ -40,9 +40,15 @@ def merge_into(spark: SparkSession, updates: DataFrame, table: str, partitions=P
         both = current.unionByName(updates, allowMissingColumns=True)
     else:
         both = updates
-    merged = runlog.latest_batch_values(
-        both.select("run_id", "phase", "epoch", "batch_idx", "metric", "step", "value", "batch_size", "logged_at", "ingested_at")
-    ).checkpoint(eager=True)
+    # One task per (run_id, epoch): each partition folder gets one file. A
+    # partition is one epoch of one run, so even a hot run splits into many.
+    merged = (
+        runlog.latest_batch_values(
+            both.select("run_id", "phase", "epoch", "batch_idx", "metric", "step", "value", "batch_size", "logged_at", "ingested_at")
+        )
+        .repartition(*partitions)
+        .checkpoint(eager=True)
+    )
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table)
     return touched
 
@@ -50,7 +56,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, table: str, partitions=P
 def refresh_rollup(spark: SparkSession, curated: str, rollup: str, touched: DataFrame, partitions=PARTITIONS) -> None:
     """Recompute epoch rollups for the touched (run_id, epoch) partitions only."""
     rows = spark.read.parquet(curated).join(touched, partitions, "left_semi")
-    runlog.rollup_batches(rows).checkpoint(eager=True).write.mode("overwrite").option(
+    runlog.rollup_batches(rows).repartition(*partitions).checkpoint(eager=True).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy(*partitions).parquet(rollup)
 
