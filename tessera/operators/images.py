@@ -129,13 +129,16 @@ def spread(df: DataFrame, key: Sequence[str]) -> DataFrame:
     A listing of compact encoded files can sit in one file split, or be
     coalesced by adaptive execution into one partition, which would decode
     every image in a single task. When the plan has fewer partitions than the
-    session's default parallelism, rows are hashed by key into that many;
-    only encoded bytes move, never decoded pixels.
+    session's default parallelism (or always, for a stream's micro-batches),
+    rows are hashed by key into that many; only encoded bytes move, never
+    decoded pixels.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
+    cols = [c for c in key if c in df.columns] or df.columns[:1]
+    if df.isStreaming:
+        return df.repartition(target, *cols)
     if df.rdd.getNumPartitions() >= target:
         return df
-    cols = [c for c in key if c in df.columns] or df.columns[:1]
     return df.repartition(target, *cols)
 
 
