@@ -179,3 +179,18 @@ def dedupe_fleet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPE_FLEET_ROWS_SQL = "SELECT car_id, count(*) AS copies FROM fleet GROUP BY ALL"
+
+
+# Fleet columns in table order, as the missing-count report lists them.
+FLEET_COLUMNS = [
+    "car_id", "model", "car_type", "fuel_type", "car_rating", "year_to_start", "riders", "year_to_work",
+    "target_reg", "target_class", "mean_trip_rating", "total_distance_km", "min_trip_rating", "top_speed",
+    "ride_quality_p50", "sharp_turns", "distinct_drivers",
+]
+_FLOATING = {"car_rating", "target_reg", "mean_trip_rating", "total_distance_km", "min_trip_rating", "top_speed", "ride_quality_p50"}
+FLEET_MISSING_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in _FLOATING else "")
+    + ") AS missing FROM fleet"
+    for c in FLEET_COLUMNS
+)

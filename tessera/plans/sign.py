@@ -161,3 +161,46 @@ def augment_sign_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return augment_pixels(train, ["member", "row_no", "_row_id"]).select(
         "member", "row_no", "label", "flipped", "angle", "data"
     )
+
+
+def _pixel_list(expr) -> str:
+    return "[" + ", ".join(expr(k) for k in range(1, SIDE * SIDE + 1)) + "]"
+
+
+_DISTINCT_ROWS = "(SELECT DISTINCT ON (member, row_no) * FROM sign_pixels)"
+
+PACK_SIGN_IMAGES_SQL = (
+    "SELECT member, row_no, label, {'height': 28, 'width': 28, 'channels': 1, 'data': "
+    + _pixel_list(lambda k: f"CAST(pixel{k} AS FLOAT)")
+    + "} AS image FROM " + _DISTINCT_ROWS
+)
+
+NORMALIZE_SIGN_IMAGES_SQL = (
+    "SELECT member, row_no, label, "
+    + _pixel_list(lambda k: f"CAST((pixel{k} / 255.0 - 0.5) / 0.5 AS FLOAT)")
+    + " AS data FROM " + _DISTINCT_ROWS
+)
+
+FLIP_SIGN_IMAGES_SQL = (
+    "SELECT member, row_no, label, "
+    + _pixel_list(lambda k: f"pixel{((k - 1) // SIDE) * SIDE + (SIDE - 1 - (k - 1) % SIDE) + 1}")
+    + " AS data FROM " + _DISTINCT_ROWS
+)
+
+
+def _rotated_sql(degrees: float) -> str:
+    src = imaging.nearest_source_index(SIDE, SIDE, degrees).tolist()
+    items = [f"coalesce(pixel{s + 1}, 0)" if s >= 0 else "0" for s in src]
+    return "SELECT member, row_no, label, [" + ", ".join(items) + "] AS data FROM " + _DISTINCT_ROWS
+
+
+ROTATE_SIGN_IMAGES_SQL = _rotated_sql(30.0)
+
+VALIDATE_SIGN_PIXELS_SQL = (
+    "SELECT member, row_no, null_pixels, out_of_range_pixels, bad_label FROM ("
+    "SELECT member, row_no, CAST(" + " + ".join(f"(pixel{k} IS NULL)::INT" for k in range(1, SIDE * SIDE + 1))
+    + " AS INTEGER) AS null_pixels, CAST("
+    + " + ".join(f"coalesce((pixel{k} < 0 OR pixel{k} > 255)::INT, 0)" for k in range(1, SIDE * SIDE + 1))
+    + " AS INTEGER) AS out_of_range_pixels, (label IS NULL OR label < 0 OR label > 24) AS bad_label FROM "
+    + _DISTINCT_ROWS + ") WHERE bad_label OR null_pixels > 0 OR out_of_range_pixels > 0"
+)

@@ -20,6 +20,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _cell(v):
+    if isinstance(v, dict):
+        return tuple(_cell(x) for x in v.values())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_cell(x) for x in v)
     if v is None or (isinstance(v, float) and math.isnan(v)):
@@ -36,7 +38,7 @@ def _cell(v):
 def rows(df: pd.DataFrame, columns) -> list:
     out = []
     for rec in df[list(columns)].itertuples(index=False):
-        out.append(tuple(_cell(None if (not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_cell(None if (not isinstance(v, (list, tuple, dict, np.ndarray)) and pd.isna(v)) else v) for v in rec))
     return sorted(out, key=repr)
 
 

@@ -48,6 +48,12 @@ CASES = [
     (fleet, "stringify_fleet_categories"),
     (fleet, "dedupe_fleet_rows"),
     (sign, "sign_class_counts"),
+    (sign, "pack_sign_images"),
+    (sign, "normalize_sign_images"),
+    (sign, "flip_sign_images"),
+    (sign, "rotate_sign_images"),
+    (sign, "validate_sign_pixels"),
+    (fleet, "fleet_missing_counts"),
     (streams, "ingest_batch_log"),
     (streams, "stream_epoch_rollup"),
     (training_log, "run_status_summary"),
