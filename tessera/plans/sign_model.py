@@ -43,15 +43,15 @@ def evaluate_head(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
     return acc.withColumn("_k", F.lit(1)).join(ce.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
-def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 5, lr: float = 0.02, weight_decay: float = 1e-3) -> dict:
+def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 5, lr: float = 0.02, weight_decay: float = 1e-3, run_dir: str | None = None) -> dict:
     """Fit, evaluate, log and save the sign classifier; returns paths and the chosen epoch."""
     table = sign_plan.sign_rows(spark, data_dir, distinct=False, row_id=True)
     sign_plan.check_schema(table)
     rows = usable_rows(table)
-    run_dir = work_dir(spark, "sign_run")
+    run_dir = run_dir or work_dir(spark, "sign_run")
     train_member = rows.filter(F.col("member") == sign_plan.TRAIN_MEMBER)
     split = sampling.random_split(train_member, ["member", "row_no", "_row_id"], 0.25, SEED, "sign_holdout", names=("train", "valid"))
-    split.write.parquet(f"{run_dir}/split")
+    split.write.mode("ignore").parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
     pixels = F.array(*[F.col(c) for c in sign_plan.PIXELS])
     valid = split.filter(F.col("split") == "valid").select("label", _scaled(pixels).alias("features")).persist()
@@ -68,8 +68,10 @@ def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, p
 
     head = gradient.LinearHead.zeros(784, sign_plan.NUM_CLASSES, "softmax")
     opt = gradient.Adam(lr=lr, weight_decay=weight_decay)
-    best, best_epoch, log = gradient.fit_epochs(train_for_epoch, "features", "label", head, opt, evaluate, steps_per_epoch, max_epochs, patience)
-    spark.createDataFrame([(json.dumps(best.to_dict()),)], "model string").coalesce(1).write.text(f"{run_dir}/model")
+    best, best_epoch, log = gradient.fit_epochs(
+        train_for_epoch, "features", "label", head, opt, evaluate, steps_per_epoch, max_epochs, patience, state_path=f"{run_dir}/state"
+    )
+    spark.createDataFrame([(json.dumps(best.to_dict()),)], "model string").coalesce(1).write.mode("overwrite").text(f"{run_dir}/model")
     parts = [evaluate_head(best, part).select(F.lit(name).alias("split"), "rows", "accuracy") for name, part in (("valid", valid), ("test", test))]
     epochs = spark.createDataFrame(
         [(e["epoch"], e["train_loss"], e["valid_loss"], e["valid_acc"]) for e in log], "epoch int, train_loss double, valid_loss double, valid_acc double"

@@ -70,3 +70,15 @@ def test_scan_classifier_law(spark, sf001):
     assert best[0]["valid_f1"] == max(f1) and f1.index(max(f1)) == best[0]["epoch"]
     # Epochs follow the stopping rule: the run ends 3 epochs after the best, or at the limit.
     assert len(log) == min(best[0]["epoch"] + 4, 50)
+
+
+def test_scan_training_resumes_after_a_stop(spark, sf001):
+    import tempfile
+
+    fresh = scan_model.train_scan_model(spark, sf001, max_epochs=4)
+    run_dir = tempfile.mkdtemp(prefix="scan-resume-")
+    scan_model.train_scan_model(spark, sf001, max_epochs=2, run_dir=run_dir)
+    resumed = scan_model.train_scan_model(spark, sf001, max_epochs=4, run_dir=run_dir)
+    a = [r["valid_f1"] for r in spark.read.parquet(fresh["metrics"]).orderBy("epoch").collect()]
+    b = [r["valid_f1"] for r in spark.read.parquet(resumed["metrics"]).orderBy("epoch").collect()]
+    assert a == pytest.approx(b)
