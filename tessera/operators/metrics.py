@@ -56,7 +56,7 @@ def accuracy(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> Da
     """rows, correct and their ratio."""
     return df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == F.col(pred)).alias("correct")
-    ).withColumn("accuracy", F.col("correct") / F.col("rows"))
+    ).withColumn("accuracy", F.try_divide(F.col("correct").cast("double"), F.col("rows")))
 
 
 def weighted_prf(conf: DataFrame, by: Sequence[str] = ()) -> DataFrame:
