@@ -265,3 +265,27 @@ SELECT run_id, count(*) AS rows,
   count(*) FILTER (WHERE (epoch_us(ingested_at) - epoch_us(logged_at)) / 3.6e9 > 1.0) AS late_rows,
   max((epoch_us(ingested_at) - epoch_us(logged_at)) / 3.6e9) AS max_delay_hours
 FROM batch_log GROUP BY run_id"""
+
+
+def scan_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scan run: status, learning rate, best epoch by valid F1 and that epoch's validation metrics."""
+    epochs = _epochs(spark, data_dir)
+    f1 = epochs.filter(F.col("valid_f1").isNotNull() & ~F.isnan("valid_f1"))
+    best = runlog.best_by_group(f1, ["run_id"], "epoch", "valid_f1", "max")
+    at_best = best.join(epochs.withColumnRenamed("epoch", "best_epoch"), ["run_id", "best_epoch"]).select(
+        "run_id", F.col("best_epoch").cast("int"), "valid_f1", "valid_auc", "valid_acc", "valid_loss", "valid_recall", "valid_spec"
+    )
+    runs = _runs(spark, data_dir).select("run_id", "status", F.col("params")["lr"].alias("lr"))
+    return at_best.join(runs, "run_id", "left").select(
+        "run_id", "status", "lr", "best_epoch", "valid_f1", "valid_auc", "valid_acc", "valid_loss", "valid_recall", "valid_spec"
+    )
+
+
+SCAN_RUN_REPORT_SQL = f"""
+WITH e AS ({_LATEST}),
+b AS (SELECT run_id, arg_max(epoch, (valid_f1, -epoch)) AS best_epoch FROM e
+      WHERE valid_f1 IS NOT NULL AND NOT isnan(valid_f1) GROUP BY run_id)
+SELECT b.run_id, r.status, r.params['lr'] AS lr, CAST(b.best_epoch AS INTEGER) AS best_epoch,
+  e.valid_f1, e.valid_auc, e.valid_acc, e.valid_loss, e.valid_recall, e.valid_spec
+FROM b JOIN e ON e.run_id = b.run_id AND e.epoch = b.best_epoch
+LEFT JOIN (SELECT DISTINCT ON (run_id) run_id, status, params FROM runs) r ON r.run_id = b.run_id"""

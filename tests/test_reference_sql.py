@@ -59,6 +59,7 @@ CASES = [
     (training_log, "run_status_summary"),
     (training_log, "batch_log_late_arrivals"),
     (evaluation, "sign_confusion_pairs"),
+    (training_log, "scan_run_report"),
 ]
 
 
