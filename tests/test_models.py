@@ -82,3 +82,11 @@ def test_scan_training_resumes_after_a_stop(spark, sf001):
     a = [r["valid_f1"] for r in spark.read.parquet(fresh["metrics"]).orderBy("epoch").collect()]
     b = [r["valid_f1"] for r in spark.read.parquet(resumed["metrics"]).orderBy("epoch").collect()]
     assert a == pytest.approx(b)
+
+
+def test_class_mean_head_is_nearest_centroid(spark):
+    rows = [([0.0, 0.0], 0), ([0.2, 0.0], 0), ([5.0, 5.0], 1), ([5.2, 4.8], 1), ([0.0, 9.0], 2)]
+    df = spark.createDataFrame(rows, "f array<double>, y int")
+    head = gradient.class_mean_head(df, "f", "y", 4)
+    z = head.logits(np.array([[0.1, 0.3], [4.0, 4.0], [1.0, 8.0]]))
+    assert z.argmax(axis=1).tolist() == [0, 1, 2]
