@@ -36,6 +36,7 @@ class BoostedParams:
     validation_tol: float = 0.0
     seed: int = 127
     parallelism: int = 8
+    checkpoint_interval: int = 10
 
 
 def prepare_features(df: DataFrame, categorical, numeric, indexer: StringIndexerModel | None = None):
@@ -114,6 +115,7 @@ def fit_boosted_classifier(train: DataFrame, valid: DataFrame, label: str, categ
             validationIndicatorCol="_is_valid",
             validationTol=params.validation_tol,
             seed=params.seed,
+            checkpointInterval=params.checkpoint_interval,
         )
         return gbt.fit(data)
 
