@@ -23,6 +23,14 @@ def _listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     return listing, dataset.infer_folder(listing)
 
 
+# The listing's root in SQL: the shallowest folder holding a file.
+_FOLDER = "(SELECT arg_min(d, length(d)) FROM (SELECT regexp_extract(path, '^(.*/)[^/]*$', 1) AS d FROM scan_files))"
+
+
+def _with_folder(sql: str) -> str:
+    return sql.replace("__FOLDER__", _FOLDER)
+
+
 def clean_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct, stripped, non-empty file names per split list."""
     return dataset.clean_id_lists(read_table(spark, data_dir, "id_lists"))
@@ -45,17 +53,17 @@ def scan_file_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SCAN_FILE_KEYS_SQL = r"""
+SCAN_FILE_KEYS_SQL = _with_folder(r"""
 SELECT path,
   regexp_extract(path, '[^/]*$') AS file_name,
   CASE WHEN contains(regexp_extract(path, '[^/]*$'), '.')
        THEN regexp_extract(regexp_extract(path, '[^/]*$'), '^(.*)\.[^.]*$', 1)
        ELSE regexp_extract(path, '[^/]*$') END AS stem,
   regexp_extract(regexp_extract(path, '[^/]*$'), '\.([^.]*)$', 1) AS extension,
-  starts_with(path, 'file:/mnt/scans/images/')
-    AND NOT contains(substr(path, length('file:/mnt/scans/images/') + 1), '/') AS top_level
+  starts_with(path, __FOLDER__)
+    AND NOT contains(substr(path, length(__FOLDER__) + 1), '/') AS top_level
 FROM scan_files
-"""
+""")
 
 
 def list_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +72,12 @@ def list_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.list_images(listing.select("path", "length"), folder).select("path", "file_name", "length")
 
 
-LIST_SCAN_IMAGES_SQL = r"""
+LIST_SCAN_IMAGES_SQL = _with_folder(r"""
 SELECT path, regexp_extract(path, '[^/]*$') AS file_name, length FROM scan_files
-WHERE starts_with(path, 'file:/mnt/scans/images/')
-  AND NOT contains(substr(path, length('file:/mnt/scans/images/') + 1), '/')
+WHERE starts_with(path, __FOLDER__)
+  AND NOT contains(substr(path, length(__FOLDER__) + 1), '/')
   AND regexp_matches(path, '\.(jpg|jpeg|png|bmp|tiff|tif|JPG|JPEG|PNG|BMP|TIFF|TIF)$')
-"""
+""")
 
 
 def decode_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +96,14 @@ def meta_with_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-META_WITH_FILES_SQL = r"""
+META_WITH_FILES_SQL = _with_folder(r"""
 SELECT row_no, image_index, finding_labels FROM scan_meta
 WHERE image_index IN (
   SELECT regexp_extract(path, '[^/]*$') FROM scan_files
-  WHERE starts_with(path, 'file:/mnt/scans/images/')
-    AND NOT contains(substr(path, length('file:/mnt/scans/images/') + 1), '/')
+  WHERE starts_with(path, __FOLDER__)
+    AND NOT contains(substr(path, length(__FOLDER__) + 1), '/')
     AND ends_with(path, '.png'))
-"""
+""")
 
 
 def first_meta_per_image(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,11 +165,11 @@ def scan_meta_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-SCAN_META_QUALITY_REPORT_SQL = r"""
+SCAN_META_QUALITY_REPORT_SQL = _with_folder(r"""
 WITH files AS (
   SELECT DISTINCT regexp_extract(path, '[^/]*$') AS image_index FROM scan_files
-  WHERE starts_with(path, 'file:/mnt/scans/images/')
-    AND NOT contains(substr(path, length('file:/mnt/scans/images/') + 1), '/')
+  WHERE starts_with(path, __FOLDER__)
+    AND NOT contains(substr(path, length(__FOLDER__) + 1), '/')
     AND ends_with(path, '.png')),
 per AS (
   SELECT image_index, count(*) AS n,
@@ -176,7 +184,7 @@ SELECT
   (SELECT count(*) FROM scan_meta WHERE finding_labels IS NULL) AS null_labels,
   (SELECT count(*) FROM scan_meta WHERE image_index NOT IN (SELECT image_index FROM files)) AS rows_without_file,
   (SELECT count(*) FROM files WHERE image_index NOT IN (SELECT image_index FROM per)) AS files_without_meta
-"""
+""")
 
 
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,11 +221,11 @@ def build_scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
-BUILD_SCAN_MANIFEST_SQL = r"""
+BUILD_SCAN_MANIFEST_SQL = _with_folder(r"""
 WITH files AS (
   SELECT DISTINCT regexp_extract(path, '[^/]*$') AS image_index FROM scan_files
-  WHERE starts_with(path, 'file:/mnt/scans/images/')
-    AND NOT contains(substr(path, length('file:/mnt/scans/images/') + 1), '/')
+  WHERE starts_with(path, __FOLDER__)
+    AND NOT contains(substr(path, length(__FOLDER__) + 1), '/')
     AND ends_with(path, '.png')),
 first AS (SELECT image_index, arg_min(finding_labels, row_no) AS fl FROM scan_meta GROUP BY image_index),
 lists AS (
@@ -230,7 +238,7 @@ SELECT f.image_index, coalesce(m.fl, 'No Finding') AS finding_label,
   CAST(CASE WHEN coalesce(m.fl, 'No Finding') = 'No Finding' THEN 0 ELSE 1 END AS INTEGER) AS target,
   l.split
 FROM files f LEFT JOIN first m USING (image_index) JOIN lists l USING (image_index)
-"""
+""")
 
 
 def first_scan_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
