@@ -132,3 +132,16 @@ def test_rollup_nan_and_null(spark):
     out = {r["epoch"]: r for r in runlog.rollup_batches(df).collect()}
     assert out[0]["value"] == 0.5 and out[0]["batches"] == 2 and out[0]["rows_seen"] == 15
     assert out[1]["value"] is None and math.isnan(out[2]["value"])
+
+
+def test_scoring_summary(spark):
+    from tessera.plans.scan import scoring_summary
+
+    # Made-up scoring rows: three successes (one just under the cut) and one error.
+    rows = [("a.png", 0.49953, 0, "success"), ("b.png", 0.9, 1, "success"), ("c.png", 0.2, 0, "success"), ("d.png", None, None, "error: empty file")]
+    df = spark.createDataFrame(rows, "filename string, probability double, prediction int, status string")
+    r = scoring_summary(df).first()
+    assert (r["files"], r["successes"], r["errors"], r["class_0"], r["class_1"]) == (4, 3, 1, 2, 1)
+    assert r["mean_probability"] == pytest.approx((0.49953 + 0.9 + 0.2) / 3)
+    prob, pred = metrics.binary_predictions(F.log(F.lit(0.49953) / F.lit(1 - 0.49953)))
+    assert spark.range(1).select(pred.alias("p")).first()["p"] == 0
