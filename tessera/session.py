@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,35 +47,23 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers of the session.
+    """Make this package importable by the session's Python workers, once per application.
 
-    Clusters normally install the package on every node (or pass it with
-    ``--py-files``). When the work folder is on a local file system, as in a
-    single-machine session, the package is zipped there and added with
-    ``addPyFile`` once per SparkContext.
+    Spark serves the zipped source to the executors itself, so this works whatever
+    storage the tables and the work folder are in.
     """
-    import os
-    import zipfile
-
-    sc = spark.sparkContext
-    app = sc.applicationId
+    app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    target = work_dir(spark, "pyfiles")
-    local = target[len("file:") :] if target.startswith("file:") else target
-    if "://" in target or not local.startswith("/"):
-        _SHIPPED.add(app)
-        return
     root = os.path.dirname(os.path.abspath(__file__))
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "tessera.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="tessera-"), "tessera.zip")
     with zipfile.ZipFile(archive, "w") as zf:
         for folder, _, names in os.walk(root):
             for name in names:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("tessera", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
+    spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 
 
