@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import words
@@ -27,6 +27,8 @@ from tessera.session import ship_package
 #: Rounds in which members are compared with pivots, and pivots per shingle list and round.
 PIVOT_ROUNDS = 2
 PIVOTS = 4
+#: Ids of at most 16 MB are sent to every task.
+BROADCAST_IDS = 2_000_000
 
 
 def near_duplicate_classes(
@@ -47,22 +49,17 @@ def near_duplicate_classes(
     ship_package(spark)
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
     levels = spark.sparkContext.broadcast(shingle_levels(docs, "text", width))
-    rows = saved(spark, docs.mapInArrow(_signatures(levels, width, percent), "id bigint, n int, f1 bigint, f2 bigint, prefix array<bigint>"), "signatures")
+    rows = saved(spark, docs.mapInArrow(_signatures(levels, width, percent), "id bigint, n int, f1 bigint, f2 bigint, prefix array<bigint>").withColumn("group", F.xxhash64("n", "prefix")), "signatures")
 
-    sets = rows.filter("n > 0 and id is not null").groupBy("f1", "f2", "n").agg(F.min("id").alias("set_id"), F.first("prefix").alias("prefix"))
-    sets = saved(spark, sets.withColumn("group", F.xxhash64("n", "prefix")), "sets")
-    lists = _shared_lists(spark, sets)
-
-    texts = docs.join(lists.select(F.col("set_id").alias("id")).distinct(), "id").mapInArrow(_whole_sets(width), "set_id bigint, n int, f bigint, shingles array<bigint>")
-    # A repeated key brings several texts; the set's fingerprint tells which one is meant.
-    texts = texts.join(sets.select("set_id", F.col("f1").alias("f")), ["set_id", "f"], "left_semi").dropDuplicates(["set_id", "f"])
-    whole = saved(spark, texts.select("set_id", "shingles"), "shingles")
+    sets = rows.filter("n > 0 and id is not null").groupBy("f1", "f2", "n", "group").agg(F.min("id").alias("set_id"))
+    sets = saved(spark, sets, "sets")
+    lists = _shared_lists(spark, rows, sets)
 
     links, classes = None, None
     for turn in range(PIVOT_ROUNDS + 1):
         now = _with_class(lists, classes)
-        pairs = _pivot_pairs(now, turn, percent) if turn < PIVOT_ROUNDS else _open_pairs(now, percent)
-        found = saved(spark, _verified(pairs, whole, percent), "links")
+        pairs = saved(spark, _pivot_pairs(now, turn, percent) if turn < PIVOT_ROUNDS else _open_pairs(now, percent), "pairs")
+        found = saved(spark, _verified(pairs, _whole(spark, docs, sets, pairs, width), percent), "links")
         links = found if links is None else links.union(found)
         classes = connected_components(spark, links)
 
@@ -115,19 +112,24 @@ def _whole_sets(width: int):
                         pa.array([_fingerprints(s)[0] for s in sets], pa.int64()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets).view(np.int64))),
                     ],
-                    names=["set_id", "n", "f", "shingles"],
+                    names=["id", "n", "f1", "shingles"],
                 )
 
     return run
 
 
-def _shared_lists(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """(token, set_id, n) for the prefix shingles that several groups have, and for groups of several sets."""
-    groups = sets.groupBy("group").agg(F.first("prefix").alias("prefix"), F.count("*").alias("members"))
-    postings = groups.select(F.explode("prefix").alias("token"), "group")
-    shared = postings.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+def _shared_lists(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """(token, set_id, n) for the prefix shingles that several groups have, and for groups of several sets.
+
+    One set of each group brings the prefix, and each shingle's groups meet in one
+    shuffle; most shingles are in one group only and go no further.
+    """
+    groups = sets.groupBy("group").agg(F.min("set_id").alias("id"), F.count("*").alias("members"))
+    postings = rows.join(groups, ["id", "group"]).select(F.explode("prefix").alias("token"), "group")
+    token = Window.partitionBy("token")
+    shared = postings.withColumns({"low": F.min("group").over(token), "high": F.max("group").over(token)}).filter("low < high")
     own = groups.filter("members > 1").select(F.col("group").alias("token"), "group")
-    lists = postings.join(shared.select("token"), "token").union(own)
+    lists = shared.select("token", "group").union(own)
     return saved(spark, lists.join(sets.select("group", "set_id", "n"), "group").select("token", "set_id", "n"), "lists")
 
 
@@ -169,6 +171,19 @@ def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(_sizes_fit("n_a", "n_b", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _whole(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) for the sets that come up in ``pairs``, made anew from their texts."""
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(sets.select(F.col("set_id").alias("id"), "f1"), "id")
+    wanted = saved(spark, wanted, "wanted")
+    # A short list of ids goes to the texts; beyond that, texts and ids meet in a shuffle.
+    ids = wanted.select("id").distinct()
+    texts = docs.join(F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids, "id")
+    made = texts.mapInArrow(_whole_sets(width), "id bigint, n int, f1 bigint, shingles array<bigint>")
+    # A repeated id brings several texts; the fingerprint tells which of them is meant.
+    made = made.join(wanted, ["id", "f1"], "left_semi").dropDuplicates(["id", "f1"])
+    return saved(spark, made.select(F.col("id").alias("set_id"), "shingles"), "shingles")
+
+
 def _verified(pairs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     both = pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("s")), "a")
