@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.components import saved
+
 #: Suffixes of two labels under which the public registers names.
 TWO_PART_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.jp", "co.nz", "com.br", "co.in", "co.za")
 
@@ -68,7 +70,9 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
     counts = outcomes.filter("host is not null and good is not null").groupBy("host").agg(F.count("*").alias("n"), F.sum("good").alias("k"))
     # Hosts to judge that have no outcome take part with zero counts.
     counts = counts.union(hosts.select("host", F.lit(0), F.lit(0)).filter("host is not null").distinct())
-    table = _names(counts.groupBy("host").agg(F.sum("n").cast("double").alias("n"), F.sum("k").cast("double").alias("k")))
+    spark = hosts.sparkSession
+    # Each level below reads these tables twice.
+    table = saved(spark, _names(counts.groupBy("host").agg(F.sum("n").cast("double").alias("n"), F.sum("k").cast("double").alias("k"))), "hosts")
     total = table.agg(F.sum("k").alias("k"), F.sum("n").alias("n")).select(((F.coalesce("k", F.lit(0.0)) + 0.5) / (F.coalesce("n", F.lit(0.0)) + 1)).alias("mean"))
     above, parent = total, None
     for level in _LEVELS:
@@ -79,6 +83,7 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
         own = own.crossJoin(F.broadcast(strength))
         a, b = F.col("strength") * F.col("mean") + F.col("k"), F.col("strength") * (1 - F.col("mean")) + F.col("n") - F.col("k")
         own = own.select(level, a.alias("a"), b.alias("b")).withColumn("mean", F.col("a") / (F.col("a") + F.col("b")))
+        own = saved(spark, own, level)
         above, parent = own, level
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("a") + F.col("b") + 1))
     return above.select("host", F.col("mean").alias("good_share"), F.least(F.lit(1.0), F.col("mean") + z * spread).alias("good_bound"))

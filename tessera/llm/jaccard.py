@@ -27,7 +27,9 @@ from tessera.session import ship_package
 #: Rounds in which members are compared with pivots, and pivots per shingle list and round.
 PIVOT_ROUNDS = 2
 PIVOTS = 4
-#: Ids of at most 16 MB are sent to every task.
+#: Bits of a set's bitmap.
+BITMAP = 2048
+#: Ids of at most 32 MB are sent to every task.
 BROADCAST_IDS = 2_000_000
 
 
@@ -49,16 +51,17 @@ def near_duplicate_classes(
     ship_package(spark)
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
     levels = spark.sparkContext.broadcast(shingle_levels(docs, "text", width))
-    rows = saved(spark, docs.mapInArrow(_signatures(levels, width, percent), "id bigint, n int, f1 bigint, f2 bigint, prefix array<bigint>").withColumn("group", F.xxhash64("n", "prefix")), "signatures")
+    rows = saved(spark, docs.mapInArrow(_signatures(levels, width, percent), "id bigint, n int, f1 bigint, f2 bigint, bits array<bigint>, prefix array<bigint>").withColumn("group", F.xxhash64("n", "prefix")), "signatures")
 
-    sets = rows.filter("n > 0 and id is not null").groupBy("f1", "f2", "n", "group").agg(F.min("id").alias("set_id"))
+    sets = rows.filter("n > 0 and id is not null").groupBy("f1", "f2", "n", "group").agg(F.min("id").alias("set_id"), F.first("bits").alias("bits"))
     sets = saved(spark, sets, "sets")
     lists = _shared_lists(spark, rows, sets)
 
     links, classes = None, None
     for turn in range(PIVOT_ROUNDS + 1):
         now = _with_class(lists, classes)
-        pairs = saved(spark, _pivot_pairs(now, turn, percent) if turn < PIVOT_ROUNDS else _open_pairs(now, percent), "pairs")
+        pairs = _pivot_pairs(now, turn, percent) if turn < PIVOT_ROUNDS else _open_pairs(now, percent)
+        pairs = saved(spark, _close_pairs(pairs, sets, percent), "pairs")
         found = saved(spark, _verified(pairs, _whole(spark, docs, sets, pairs, width), percent), "links")
         links = found if links is None else links.union(found)
         classes = connected_components(spark, links)
@@ -80,20 +83,23 @@ def _signatures(levels, width: int, percent: int):
         common = levels.value
         for batch in batches:
             for first, part in words.slices(batch.column(1)):
-                n, f1, f2, prefixes = [], [], [], []
+                n, f1, f2, bits, prefixes = [], [], [], [], []
                 for s in words.shingle_sets(part, width):
                     a, b = _fingerprints(s)
                     n.append(len(s))
                     f1.append(a)
                     f2.append(b)
+                    seen = np.zeros(BITMAP, dtype=np.uint8)
+                    seen[(s & np.uint64(BITMAP - 1)).astype(np.int64)] = 1
+                    bits.append(np.packbits(seen).view(np.int64))
                     need = len(s) + (-percent * len(s)) // 100 + (len(s) > 0)
                     order = (common[s >> np.uint64(64 - BITS)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
                     prefixes.append(np.sort(s[np.argpartition(order, need - 1)[:need]]) if need < len(s) else s)
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 flat = pa.array(np.concatenate(prefixes).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(part)), pa.array(n, pa.int32()), pa.array(f1, pa.int64()), pa.array(f2, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), flat)],
-                    names=["id", "n", "f1", "f2", "prefix"],
+                    [batch.column(0).slice(first, len(part)), pa.array(n, pa.int32()), pa.array(f1, pa.int64()), pa.array(f2, pa.int64()), pa.array(bits, pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends), flat)],
+                    names=["id", "n", "f1", "f2", "bits", "prefix"],
                 )
 
     return run
@@ -171,16 +177,29 @@ def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return pairs.filter(_sizes_fit("n_a", "n_b", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose bitmaps do not rule out a link.
+
+    Each bit that differs stands for a shingle that only one of the sets has. This
+    spares most pairs the comparison of whole sets and never drops a link.
+    """
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.col("n").alias(f"n_{end}"), F.col("bits").alias(f"bits_{end}")), end)
+    differ = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, k: total + k)
+    return pairs.filter(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
 def _whole(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """(set_id, shingles) for the sets that come up in ``pairs``, made anew from their texts."""
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(sets.select(F.col("set_id").alias("id"), "f1"), "id")
     wanted = saved(spark, wanted, "wanted")
     # A short list of ids goes to the texts; beyond that, texts and ids meet in a shuffle.
     ids = wanted.select("id").distinct()
-    texts = docs.join(F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids, "id")
+    few = wanted.count() <= BROADCAST_IDS
+    texts = docs.join(F.broadcast(ids) if few else ids, "id")
     made = texts.mapInArrow(_whole_sets(width), "id bigint, n int, f1 bigint, shingles array<bigint>")
     # A repeated id brings several texts; the fingerprint tells which of them is meant.
-    made = made.join(wanted, ["id", "f1"], "left_semi").dropDuplicates(["id", "f1"])
+    made = made.join(F.broadcast(wanted) if few else wanted, ["id", "f1"], "left_semi")
     return saved(spark, made.select(F.col("id").alias("set_id"), "shingles"), "shingles")
 
 

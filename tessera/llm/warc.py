@@ -24,6 +24,7 @@ CHUNK_BYTES = 16_384
 LEAST_SHARED = 100
 
 _BREAK = b"\r\n\r\n"
+_NEXT = _BREAK + b"WARC/1."
 _RECORD = "record_id string, type string, refers_to string, digest string, origin string, number int, total bigint, block binary"
 
 
@@ -98,17 +99,18 @@ def write_archive(spark: SparkSession, pages: DataFrame, path: str, segment_byte
     lines.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
-def _parsed(piece: bytes) -> tuple | None:
-    """The fields of _RECORD, or None if the block is not complete yet."""
+def _parsed(piece: bytes) -> tuple[tuple | None, bytes]:
+    """The fields of _RECORD, or None if the block is not complete yet, and what follows the block."""
     head, _, block = piece.partition(_BREAK)
     fields = {k.strip().lower(): v.strip() for k, v in (line.split(":", 1) for line in head.decode(errors="replace").split("\r\n") if ":" in line)}
     length = int(fields.get("content-length", 0))
     if len(block) < length:
-        return None
+        return None, b""
     number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
     origin = fields.get("warc-segment-origin-id") or (fields.get("warc-record-id") if number else None)
     digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
-    return fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"), digest, origin, number and int(number), total and int(total), block[:length]
+    record = (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"), digest, origin, number and int(number), total and int(total), block[:length])
+    return record, block[length:]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -116,7 +118,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are cut where a record's end meets the next one's version line. A payload
     may hold the same bytes; such a record comes in several pieces, which are joined
-    until the block has its declared length. Gzipped files are read whole and in order.
+    until the block has its declared length. The line reader may also miss a cut that
+    runs across its buffer; then a piece holds several records. Gzipped files are read whole and in order.
     """
     ship_package(spark)
 
@@ -127,11 +130,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for piece in batch.column(0).to_pylist():
                 if piece.startswith(b"WARC/1."):
                     held = None
-                piece = piece if held is None else held + _BREAK + b"WARC/1." + piece
-                record = _parsed(piece)
-                held = piece if record is None else None
-                if record is not None:
-                    found.append(record)
+                piece = piece if held is None else held + _NEXT + piece
+                while True:
+                    record, rest = _parsed(piece)
+                    held = piece if record is None else None
+                    if record is not None:
+                        found.append(record)
+                    if not rest.startswith(_NEXT):
+                        break
+                    piece = rest[len(_NEXT) :]
             columns = list(zip(*found, strict=True)) if found else [[]] * 8
             kinds = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.binary()]
             names = [part.split()[0] for part in _RECORD.split(", ")]
