@@ -25,6 +25,8 @@ WORD = re.compile(r"\w+")
 #: Word beginnings of these lengths are features beside the word itself.
 BEGINNINGS = (3, 4, 5, 6)
 BUCKETS = 1 << 18
+#: Log odds of any word before its features count; never trained, so a word never seen is clean.
+BIAS = -6.0
 WINDOW = 32
 #: A word beginning speaks for toxicity only if so many different words have it.
 LEAST_FORMS = 4
@@ -127,7 +129,7 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, steps: np.ndarray)
 def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
     """Train on the columns ``text`` and ``label`` (1: toxic). Without both labels every token scores clean."""
     weights, steps = np.zeros(BUCKETS + 2), np.array([[0.0, -3.0], [-1.0, -1.0]])
-    weights[BUCKETS + 1] = -6.0
+    weights[BUCKETS + 1] = BIAS
     toxic = sample["label"].to_numpy() == 1
     if not toxic.any() or toxic.all():
         return ToxicityModel(weights, steps)
@@ -162,17 +164,16 @@ def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
         error = 1 / (1 + np.exp(-np.clip(f + b, -50, 50))) - wanted
         by_word = np.bincount(tokens, error, len(ids))
         slope = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), BUCKETS + 2)
-        slope[BUCKETS + 1] = error.sum()
         after = (own + b)[inner + 1]
         logs = np.stack([steps[i, j] + i * f[inner] + j * after for i in (0, 1) for j in (0, 1)])
         odds = np.exp(logs - logs.max(axis=0))
         expected = (odds / odds.sum(axis=0)).sum(axis=1).reshape(2, 2)
-        for x, g, (m, v) in zip((weights, steps), (slope / scale + 1e-5 * weights, (expected - pairs) / scale), state, strict=True):
+        for x, g, (m, v) in zip((weights, steps), (slope / scale + 1e-5 * weights, (expected - pairs) / scale + 0.05 * steps), state, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             x -= 0.3 * (m / (1 - 0.9**turn)) / (np.sqrt(v / (1 - 0.99**turn)) + 1e-8)
         np.minimum(weights, 0.0, out=weights, where=~speaks)
-        weights[BUCKETS] = 0.0
+        weights[BUCKETS:] = 0.0, BIAS
     return ToxicityModel(weights, steps)
 
 
