@@ -75,7 +75,7 @@ def decode_png(data: bytes) -> np.ndarray:
         body = data[pos + 8 : pos + 8 + length]
         (crc,) = struct.unpack(">I", data[pos + 8 + length : pos + 12 + length])
         if zlib.crc32(ctype + body) & 0xFFFFFFFF != crc:
-            raise DecodeError(f"bad CRC in {ctype.decode('latin-1')} chunk")
+            raise DecodeError(f"bad CRC in {ascii(ctype.decode('latin-1'))[1:-1]} chunk")
         pos += 12 + length
         if ctype == b"IHDR":
             header = struct.unpack(">IIBBBBB", body)
@@ -114,7 +114,12 @@ def decode_image(data: bytes) -> np.ndarray:
     """Decode image bytes by their content, whatever the file's extension."""
     if data is None or len(data) == 0:
         raise DecodeError("empty file")
-    return decode_png(bytes(data))
+    try:
+        return decode_png(bytes(data))
+    except (struct.error, ValueError, IndexError) as exc:
+        if isinstance(exc, DecodeError):
+            raise
+        raise DecodeError(f"malformed PNG: {exc}") from None
 
 
 def to_rgb(img: np.ndarray) -> np.ndarray:

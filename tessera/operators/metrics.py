@@ -242,15 +242,17 @@ def approx_roc_auc(
 def roc_auc_ovr(
     df: DataFrame, label: str, probs: str, by: Sequence[str] = (), buckets: int = AUC_BUCKETS
 ) -> DataFrame:
-    """Mean one-vs-rest AUC over the group's label classes that have negatives."""
+    """Mean one-vs-rest AUC over the group's label classes that have negatives; null for a group with one label."""
     by = list(by)
     long = df.select(*by, label, F.posexplode(probs).alias("cls", "_p")).withColumn(
         "_pos", (F.col(label) == F.col("cls")).cast("int")
     )
     present = df.select(*by, F.col(label).alias("cls")).distinct()
     long = long.join(present, by + ["cls"], "left_semi")
-    per_class = roc_auc(long, "_pos", "_p", by + ["cls"], buckets).filter(F.col("negatives") > 0)
-    return per_class.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("classes"), F.avg("auc").alias("auc_ovr"))
+    per_class = roc_auc(long, "_pos", "_p", by + ["cls"], buckets)
+    rated = F.when(F.col("negatives") > 0, F.col("auc"))
+    classes = F.count(F.when(F.col("negatives") > 0, 1)).cast("int")
+    return per_class.groupBy(*by).agg(classes.alias("classes"), F.avg(rated).alias("auc_ovr"))
 
 
 def cross_entropy(df: DataFrame, label: str, logits: str, by: Sequence[str] = ()) -> DataFrame:

@@ -160,68 +160,3 @@ def feature_importance(model: BoostedModel) -> list:
     s = total.sum()
     scaled = total * (100.0 / s) if s > 0 else np.full(len(total), 100.0 / len(total))
     return list(zip(model.feature_names, scaled.tolist()))
-
-
-@dataclass
-class EpochParams:
-    """Epoch loop settings: limit, early-stopping patience, optimiser steps per epoch, hidden sizes."""
-
-    max_epochs: int = 40
-    patience: int = 5
-    iters_per_epoch: int = 10
-    hidden: tuple = (64,)
-    seed: int = 127
-    block_size: int = 128
-
-
-def fit_pixel_classifier(train_for_epoch, valid: DataFrame, num_features: int, num_classes: int, params: EpochParams = EpochParams()):
-    """Multilayer perceptron fitted epoch by epoch with early stopping on validation accuracy.
-
-    ``train_for_epoch(epoch)`` returns that epoch's training rows (``features``
-    vector, ``label``), so augmentation can be redrawn every epoch. Each epoch
-    continues from the previous weights for ``iters_per_epoch`` optimiser
-    steps. Training stops once ``patience`` epochs bring no strict gain; the
-    best epoch's model is returned with the per-epoch log rows.
-    """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-
-    from . import metrics
-
-    layers = [num_features, *params.hidden, num_classes]
-    weights = None
-    best = (-1.0, None, None)
-    since = 0
-    log = []
-    for epoch in range(params.max_epochs):
-        train = train_for_epoch(epoch).persist()
-        mlp = MultilayerPerceptronClassifier(
-            layers=layers, maxIter=params.iters_per_epoch, seed=params.seed, blockSize=params.block_size, labelCol="label", featuresCol="features"
-        )
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        model = mlp.fit(train)
-        weights = model.weights
-        scored = model.transform(valid).withColumn("logits", vector_to_array("rawPrediction"))
-        acc = metrics.accuracy(scored.withColumn("_p", F.col("prediction").cast("int")), "label", "_p").first()
-        tr_scored = model.transform(train).withColumn("logits", vector_to_array("rawPrediction"))
-        tr_loss = metrics.cross_entropy(tr_scored, "label", "logits").first()["loss"]
-        va_loss = metrics.cross_entropy(scored, "label", "logits").first()["loss"]
-        value = acc["accuracy"] if acc else None
-        train.unpersist()
-        log.append((epoch, float(tr_loss) if tr_loss is not None else None, float(va_loss) if va_loss is not None else None, value))
-        if value is not None and value > best[0]:
-            best = (value, epoch, model)
-            since = 0
-        else:
-            since += 1
-            if since >= params.patience:
-                break
-    return best[2], best[1], log
-
-
-def score_with_model(model, df: DataFrame, keep, features: str = "features") -> DataFrame:
-    """Batch inference with a fitted classification model: logits (raw outputs) per row."""
-    m = model.copy()
-    m.setFeaturesCol(features)
-    out = m.transform(df)
-    return out.select(*keep, vector_to_array("rawPrediction").alias("logits"), F.col("prediction").cast("int").alias("predicted"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import seeded_uniform, sigmoid, strip_whitespace, threshold
 from ..operators import dataset, images, sampling
 from ..session import read_table, read_wide_arrays, work_dir
-from ..sources.files import write_csv
+from ..sources.files import KEEP_SPACES, write_csv
 
 SEED = sampling.DEFAULT_SEED
 
@@ -204,7 +204,7 @@ def write_manifest(manifest: DataFrame, out_dir: str) -> str:
     path = f"{out_dir}/manifest"
     manifest.select("image_index", "finding_label", "target", "split").write.partitionBy("split").option(
         "header", True
-    ).csv(path)
+    ).options(**KEEP_SPACES).csv(path)
     return path
 
 

@@ -11,7 +11,8 @@ from ..streaming import batch_log, scoring
 
 def _run_batch_log(spark: SparkSession, data_dir: str, with_rollup: bool) -> str:
     schema = read_table(spark, data_dir, "batch_log").schema
-    stream = batch_log.batch_log_stream(spark, data_dir, schema, "batch_log.parquet")
+    # The pattern fits a single file as well as a folder of part files.
+    stream = batch_log.batch_log_stream(spark, f"{data_dir}/batch_log.parquet*", schema)
     out = work_dir(spark, "batch_log_stream")
     rollup = f"{out}/epoch_rollup" if with_rollup else None
     query = batch_log.start_ingest(stream, f"{out}/curated", f"{out}/_checkpoint", rollup)
@@ -53,9 +54,8 @@ def stream_score_new_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = dataset.infer_folder(listing)
     stream = (
         spark.readStream.schema(listing.schema)
-        .option("pathGlobFilter", "scan_files.parquet")
         .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
+        .parquet(f"{data_dir}/scan_files.parquet*")
     )
     out = work_dir(spark, "scan_score_stream")
     scoring.start_scoring(stream, folder, f"{out}/scores", f"{out}/_checkpoint").awaitTermination()

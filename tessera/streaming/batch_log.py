@@ -61,12 +61,9 @@ def refresh_rollup(spark: SparkSession, curated: str, rollup: str, touched: Data
     ).partitionBy(*partitions).parquet(rollup)
 
 
-def batch_log_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+def batch_log_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """The batch log as a file stream: new Parquet files in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
 
 
 def start_ingest(stream: DataFrame, curated: str, checkpoint: str, rollup: str | None = None, available_now: bool = True) -> StreamingQuery:
