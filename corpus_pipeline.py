@@ -17,19 +17,19 @@ from tessera.llm import bpe, quality, toxicity
 from tessera.llm.components import saved
 from tessera.llm.contamination import contaminated_passages
 from tessera.llm.jaccard import near_duplicate_classes
-from tessera.llm.queries import labelled
+from tessera.llm.queries import document_labels
 from tessera.session import read_table, work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents with a toxicity below 0.5; the model learns from all labelled documents."""
-    model = toxicity.fit_toxicity(labelled(spark, data_dir, "toxic"))
+    model = toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), document_labels(spark, data_dir, "toxic"))
     return toxicity.score_toxicity(spark, docs, model).filter("toxicity < 0.5").select(docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents whose quality score is 0.5 or more; the model learns from all labelled documents."""
-    model = quality.fit_quality(labelled(spark, data_dir, "quality"))
+    model = quality.fit_quality(read_table(spark, data_dir, "documents"), document_labels(spark, data_dir, "quality"))
     return quality.score_quality(spark, docs, model).filter("quality_score >= 0.5").select(docs.columns)
 
 

@@ -120,7 +120,7 @@ def fit(sample: pd.DataFrame, epochs: int = 6, windows_per_text: int = 4, seed:
 
 
 def fit_languages(docs: DataFrame, rows_per_language: int = 600) -> ByteNetwork:
-    """Fit on up to ``rows_per_language`` rows of each language of ``docs`` (columns text, label)."""
+    """Fit on up to ``rows_per_language`` texts of each language of ``docs`` (columns text, label)."""
     return fit(labelled_sample(docs, rows_per_language))
 
 

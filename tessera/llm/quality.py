@@ -146,9 +146,9 @@ def fit(x: np.ndarray, y: np.ndarray, rounds: int = 150, pair_rounds: int = 60,
     return model
 
 
-def fit_quality(docs: DataFrame, rows_per_label: int = 5000) -> AdditiveModel:
-    """Fit on up to ``rows_per_label`` rows of each label of ``docs`` (columns text, label 0 or 1)."""
-    sample = labelled_sample(docs, rows_per_label)
+def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = 5000) -> AdditiveModel:
+    """Fit on up to ``rows_per_label`` texts of each label: ``docs`` has doc_id and text, ``labels`` doc_id and label (0 or 1)."""
+    sample = labelled_sample(docs, rows_per_label, labels)
     x = np.array([text_features(t) for t in sample["text"]]).reshape(-1, len(FEATURES))
     return fit(x, sample["label"].to_numpy(dtype=float))
 

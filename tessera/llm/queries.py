@@ -27,10 +27,9 @@ def remainder(key: str, parts: int) -> Column:
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(parts))
 
 
-def labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """doc_id, text and ``label`` of the documents that have one."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return documents.join(read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label")), "doc_id")
+def document_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """doc_id and, as ``label``, the column ``name`` of the table of labels."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 
 
 def _judged(scored: DataFrame, held_out: Column, score: str, *more: str) -> DataFrame:
@@ -39,8 +38,8 @@ def _judged(scored: DataFrame, held_out: Column, score: str, *more: str) -> Data
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones."""
-    model = quality.fit_quality(labelled(spark, data_dir, "quality").filter(remainder("doc_id", 3) != 1))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(documents.filter(remainder("doc_id", 3) != 1), document_labels(spark, data_dir, "quality"))
     return _judged(quality.score_quality(spark, documents, model, keep=["doc_id"]), remainder("doc_id", 3) == 1, "quality_score")
 
 
@@ -80,8 +79,8 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity and toxic spans of every document, learned from four fifths of the labelled ones."""
-    model = toxicity.fit_toxicity(labelled(spark, data_dir, "toxic").filter(remainder("doc_id", 5) != 0))
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(documents.filter(remainder("doc_id", 5) != 0), document_labels(spark, data_dir, "toxic"))
     return _judged(toxicity.score_toxicity(spark, documents, model, keep=["doc_id"]), remainder("doc_id", 5) == 0, "toxicity", "toxic_spans")
 
 

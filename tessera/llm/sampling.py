@@ -6,19 +6,37 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.components import saved
+
 #: A document longer than this is not used for fitting, so a sample's size is bounded in bytes too.
 MAX_CHARS = 20_000
 
 
-def labelled_sample(docs: DataFrame, rows_per_label: int) -> pd.DataFrame:
-    """Up to ``rows_per_label`` rows of each label, in an order drawn from the text's hash.
+def labelled_sample(docs: DataFrame, rows_per_label: int, labels: DataFrame | None = None) -> pd.DataFrame:
+    """Up to ``rows_per_label`` different texts of each label, those with the smallest hashes.
+
+    ``docs`` has the columns ``text`` and ``label``. With ``labels`` (``doc_id``,
+    ``label``), ``docs`` has ``doc_id`` instead of the label. Rows with a null in any
+    of these, and texts over MAX_CHARS, are left out. The number of labels must be
+    small. The result does not depend on how the rows are stored.
 
-    ``docs`` has the columns ``text`` and ``label``; rows with a null in either,
-    and texts over MAX_CHARS, are left out. The number of labels must be small.
-    The result does not depend on how the rows are stored.
+    Only hashes are shuffled and joined; texts are fetched once the sample is known.
     """
-    docs = docs.select("text", "label").filter("text is not null and label is not null").filter(F.length("text") <= MAX_CHARS)
-    labels = [r.label for r in docs.select("label").distinct().orderBy("label").collect()]
-    order = [F.xxhash64("text"), F.col("text")]
-    parts = [docs.filter(F.col("label") == label).orderBy(*order).limit(rows_per_label).toPandas() for label in labels]
-    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"text": [], "label": []})
+    spark = docs.sparkSession
+    usable = docs.filter("text is not null").filter(F.length("text") <= MAX_CHARS).withColumn("mark", F.xxhash64("text"))
+    if labels is None:
+        marks = usable.select("mark", "label")
+    else:
+        marks = usable.select("doc_id", "mark").distinct().join(labels.select("doc_id", "label").distinct(), "doc_id")
+    marks = saved(spark, marks.select("mark", "label").filter("label is not null").distinct(), "marks")
+
+    # Hashes are spread evenly, so the smallest lie below a bound that about twice as many pass.
+    near = F.lit(False)
+    for label, count in marks.groupBy("label").count().collect():
+        share = min(1.0, (2 * rows_per_label + 100) / count)
+        near |= (F.col("label") == label) & (F.col("mark") <= int(share * 2**64) - 2**63 - 1)
+    chosen = marks.filter(near).toPandas().sort_values(["label", "mark"]).groupby("label").head(rows_per_label)
+
+    chosen = F.broadcast(spark.createDataFrame(list(chosen.itertuples(index=False, name=None)), marks.schema))
+    texts = usable.select("mark", "text").join(chosen, "mark").groupBy("label", "mark").agg(F.min("text").alias("text"))
+    return texts.toPandas().sort_values(["label", "mark"], ignore_index=True)[["text", "label"]]

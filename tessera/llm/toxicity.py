@@ -177,9 +177,9 @@ def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
     return ToxicityModel(weights, steps)
 
 
-def fit_toxicity(docs: DataFrame, rows_per_label: int = 3000) -> ToxicityModel:
-    """Fit on up to ``rows_per_label`` toxic and as many clean rows of ``docs`` (columns text, label)."""
-    return fit(labelled_sample(docs, rows_per_label))
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 3000) -> ToxicityModel:
+    """Fit on up to ``rows_per_label`` toxic and as many clean texts: ``docs`` has doc_id and text, ``labels`` doc_id and label."""
+    return fit(labelled_sample(docs, rows_per_label, labels))
 
 
 class _Scores(dict):

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from tessera.llm import language, quality, toxicity
+from tessera.llm.sampling import labelled_sample
 
 ODD = [None, "", " \n ", "123 456", "x" * 100_000]
 
@@ -71,3 +72,16 @@ def test_toxic_spans_point_at_the_words(spark):
     assert len(found) == len(rows)
     assert found[0].toxicity >= 0.5 and [tuple(s) for s in found[0].toxic_spans] == [(5, 13)]
     assert all(found[i].toxicity < 0.5 and not found[i].toxic_spans for i in range(1, len(rows)))
+
+
+def test_sample_holds_each_text_once_whatever_the_storage(spark):
+    rows = [(i, f"text {i % 400}") for i in range(1200)] + [(None, "no id"), (5, None), (6, "x" * 30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1200)] + [(3, None), (9999, 1)], "doc_id long, label int")
+    whole = labelled_sample(docs, 1000, labels)
+    assert sorted(whole["text"]) == sorted(f"text {i}" for i in range(400))
+    assert all(int(t.split()[1]) % 2 == label for t, label in whole.itertuples(index=False))
+    few = labelled_sample(docs, 20, labels)
+    assert few["label"].value_counts().to_dict() == {0: 20, 1: 20}
+    assert few.equals(labelled_sample(docs.repartition(5), 20, labels.repartition(3)))
+    assert labelled_sample(docs.limit(0), 20, labels).empty
