@@ -133,7 +133,7 @@ def random_split(
 ) -> DataFrame:
     """Seeded holdout of exact size: ceil(test_size * n) rows get the second name.
 
-    ``key`` must tell rows apart (add a row identity for identical copies).
+    ``key`` must tell rows apart; only identical rows may share it.
     Returns the input with a ``split`` column.
     """
     key = list(key)

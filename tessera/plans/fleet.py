@@ -139,7 +139,7 @@ SELECT car_id, coalesce(model, 'nan') AS model, coalesce(car_type, 'nan') AS car
 
 
 def holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Row-level 80/20 holdout of all fleet rows; identical copies are told apart by row identity."""
+    """Row-level 80/20 holdout of all fleet rows; identical copies are interchangeable."""
     rows = fleet(spark, data_dir, row_id=True)
     return sampling.random_split(rows, ["car_id", "_row_id"], 0.2, seed, "fleet_holdout")
 

@@ -87,8 +87,12 @@ def validate_pixels(df: DataFrame, out_path: str) -> DataFrame:
 
 
 def validate_sign_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine rows with a bad label or bad pixels; good rows go to a clean table."""
-    return validate_pixels(sign_rows(spark, data_dir), work_dir(spark, "sign_validation"))
+    """Quarantine rows with a bad label or bad pixels; good rows, repeated ones too, go to a clean table.
+
+    A repeated bad row is reported once.
+    """
+    bad = validate_pixels(sign_rows(spark, data_dir, distinct=False), work_dir(spark, "sign_validation"))
+    return bad.dropDuplicates(["member", "row_no"])
 
 
 def sign_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +109,11 @@ FROM sign_pixels WHERE label IS NOT NULL GROUP BY member, label"""
 
 def assign_training_batches(spark: SparkSession, data_dir: str, batch_size: int = 512, epochs: int = 3) -> DataFrame:
     """Seeded batches of 512 over the training member for epochs 0 to 2; membership written as a table."""
-    train = sign_rows(spark, data_dir, distinct=False, row_id=True).filter(F.col("member") == TRAIN_MEMBER)
-    train = train.select("member", "row_no", "_row_id")
+    train = sign_rows(spark, data_dir, distinct=False).filter(F.col("member") == TRAIN_MEMBER)
+    train = train.select("member", "row_no")
     out = work_dir(spark, "sign_batches")
     for epoch in range(epochs):
-        sampling.assign_batches(train, ["member", "row_no", "_row_id"], batch_size, epoch, SEED).write.mode(
+        sampling.assign_batches(train, ["member", "row_no"], batch_size, epoch, SEED).write.mode(
             "append"
         ).partitionBy("epoch").parquet(out)
     return spark.read.parquet(out).groupBy(F.col("epoch").cast("int"), "batch_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -69,7 +69,7 @@ def analyse_scan_log(spark: SparkSession, data_dir: str) -> DataFrame:
     epochs.write.parquet(f"{out}/curves")
     epochs = spark.read.parquet(f"{out}/curves")
     span = epochs.groupBy("run_id").agg(
-        F.count(F.lit(1)).cast("int").alias("epochs"), F.max("epoch").cast("int").alias("last_epoch")
+        F.count(F.coalesce(*_COLS)).cast("int").alias("epochs"), F.max("epoch").cast("int").alias("last_epoch")
     )
     f1 = epochs.filter(F.col("valid_f1").isNotNull())
     best = runlog.best_by_group(f1, ["run_id"], "epoch", "valid_f1", "max").withColumnRenamed("best_value", "best_valid_f1")
@@ -167,13 +167,11 @@ def publish_runs(runs: DataFrame, out_dir: str) -> dict:
     Writing uses dynamic partition overwrite, so republishing a run replaces
     its partitions and leaves other runs alone.
     """
-    spark = runs.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     params = runs.select("run_id", F.explode("params").alias("param", "value"))
     tags = runs.select("run_id", F.posexplode("tags").alias("position", "tag"))
     runs.drop("params", "tags").write.mode("overwrite").parquet(f"{out_dir}/runs")
-    params.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/params")
-    tags.write.mode("overwrite").partitionBy("run_id").parquet(f"{out_dir}/tags")
+    params.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out_dir}/params")
+    tags.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out_dir}/tags")
     return {k: f"{out_dir}/{k}" for k in ("runs", "params", "tags")}
 
 
@@ -222,8 +220,9 @@ SELECT run_id, curve, CAST(generate_subscripts(vals, 1) - 1 AS INTEGER) AS itera
 
 def fleet_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best round on the validation loss curve and the 50-round early stop per boosted-tree run."""
-    hist = eval_history(_runs(spark, data_dir)).filter(F.col("curve") == "validation/MultiClass")
-    size = hist.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("iterations"))
+    runs, curve = _runs(spark, data_dir), F.try_element_at("curves", F.lit("validation/MultiClass"))
+    hist = eval_history(runs).filter(F.col("curve") == "validation/MultiClass")
+    size = runs.filter(curve.isNotNull()).select("run_id", F.size(curve).alias("iterations"))
     best = runlog.best_by_group(hist, ["run_id"], "iteration", "value", "min")
     stop = runlog.early_stopping(hist, ["run_id"], "iteration", "value", "min", 50)
     return size.join(best, "run_id", "left").join(stop, "run_id", "left").select(

@@ -13,18 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str, row_id: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` from ``data_dir``.
 
-    With ``row_id`` the frame gains ``_row_id``, the file path and row position
-    of each row. It tells identical copies apart and stays the same under
-    repartitioning and task retry, so seeded splits that hash it are repeatable.
+    With ``row_id`` the frame gains ``_row_id``, a hash of each row's own values.
+    It does not depend on how the table is stored or partitioned, so seeded splits
+    that use it are repeatable. Identical rows share it and are interchangeable.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if row_id:
         from pyspark.sql import functions as F
 
-        df = df.withColumn(
-            "_row_id",
-            F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string")),
-        )
+        df = df.withColumn("_row_id", F.xxhash64(*df.columns))
     return df
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.imaging import PNG_SIGNATURE, DecodeError, decode_image
 from tessera.operators import metrics
-from tessera.plans import streams
+from tessera.plans import fleet, sign, streams, training_log
 from tessera.session import read_table, work_dir
 from tessera.sources.files import write_csv
 
@@ -42,3 +42,26 @@ def test_streams_read_a_table_of_several_files(spark, data_root):
     log.repartition(3).write.parquet(f"{folder}/batch_log.parquet")
     keys = ["run_id", "phase", "epoch", "batch_idx", "metric"]
     assert streams.ingest_batch_log(spark, folder).count() == log.select(keys).distinct().count()
+
+
+def test_fleet_split_does_not_depend_on_how_the_table_is_stored(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/fleet.parquet")
+    table.repartition(5).write.parquet(str(tmp_path / "fleet.parquet"))
+
+    def held_out(folder):
+        return sorted(r.car_id for r in fleet.holdout(spark, folder).filter("split = 'test'").select("car_id").collect())
+
+    assert held_out(str(tmp_path)) == held_out(sf001)
+
+
+def test_repeated_good_rows_stay_in_the_clean_table(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/sign_pixels.parquet").limit(3)
+    sign.validate_pixels(table.union(table), str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2 * table.count()
+
+
+def test_an_empty_curve_keeps_its_run(spark, tmp_path):
+    rows = [(1, {"validation/MultiClass": [0.5, 0.4, 0.6]}), (2, {"validation/MultiClass": []}), (3, {"other": [1.0]}), (4, None)]
+    spark.createDataFrame(rows, "run_id long, curves map<string,array<double>>").write.parquet(str(tmp_path / "runs.parquet"))
+    found = {r.run_id: (r.iterations, r.best_iteration) for r in training_log.fleet_best_iteration(spark, str(tmp_path)).collect()}
+    assert found == {1: (3, 1), 2: (0, None)}
