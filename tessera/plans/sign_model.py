@@ -1,6 +1,7 @@
 """The sign image classifier: 75/25 holdout, augmented epochs, early stopping, test accuracy.
 
-The model is a softmax layer over the 784 scaled pixels, trained with
+The model is a softmax layer over the 784 pixels, each image standardised by its
+own mean and deviation. It starts as the nearest class mean and is trained with
 data-parallel Adam steps (see ``operators.gradient``); every epoch redraws
 the flip and rotation of the training rows from seeded hashes.
 """
@@ -30,8 +31,17 @@ def usable_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def _scaled(pixels) -> F.Column:
-    return F.transform(pixels, lambda x: x.cast("double") / 255.0)
+def _standardised(pixels: str) -> F.Column:
+    """The array column's values less their mean, scaled to length 1; an even image is all zeros."""
+    total = F.aggregate(pixels, F.lit(0.0), lambda t, x: t + x)
+    squares = F.aggregate(pixels, F.lit(0.0), lambda t, x: t + x * x)
+    mean = total / F.size(pixels)
+    length = F.sqrt(F.greatest(squares - total * mean, F.lit(1e-9)))
+    return F.transform(pixels, lambda x: (x - mean) / length)
+
+
+def _with_features(df: DataFrame, pixels: F.Column, *keep: str) -> DataFrame:
+    return df.select(*keep, pixels.alias("pixels")).select(*keep, _standardised("pixels").alias("features"))
 
 
 def evaluate_head(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
@@ -43,7 +53,7 @@ def evaluate_head(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
     return acc.withColumn("_k", F.lit(1)).join(ce.withColumn("_k", F.lit(1)), "_k").drop("_k")
 
 
-def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 5, lr: float = 0.02, weight_decay: float = 1e-3, run_dir: str | None = None) -> dict:
+def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, patience: int = 5, steps_per_epoch: int = 5, lr: float = 0.002, weight_decay: float = 1e-3, run_dir: str | None = None) -> dict:
     """Fit, evaluate, log and save the sign classifier; returns paths and the chosen epoch."""
     table = sign_plan.sign_rows(spark, data_dir, distinct=False, row_id=True)
     sign_plan.check_schema(table)
@@ -54,22 +64,25 @@ def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, p
     split.write.mode("ignore").parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
     pixels = F.array(*[F.col(c) for c in sign_plan.PIXELS])
-    valid = split.filter(F.col("split") == "valid").select("label", _scaled(pixels).alias("features")).persist()
-    test = rows.filter(F.col("member") == sign_plan.TEST_MEMBER).select("label", _scaled(pixels).alias("features")).persist()
+    valid = split.filter(F.col("split") == "valid").transform(_with_features, pixels, "label").persist()
+    test = rows.filter(F.col("member") == sign_plan.TEST_MEMBER).transform(_with_features, pixels, "label").persist()
     train_rows = split.filter(F.col("split") == "train").drop("split")
 
     def train_for_epoch(epoch):
         aug = sign_plan.augment_pixels(train_rows, ["member", "row_no", "_row_id"], SEED, epoch)
-        return aug.select("label", _scaled(F.col("data")).alias("features"))
+        return _with_features(aug, F.col("data"), "label")
 
     def evaluate(head, epoch):
         r = evaluate_head(head, valid).first()
         return {"monitor": r["accuracy"] if r else None, "valid_acc": r["accuracy"] if r else None, "valid_loss": r["loss"] if r else None}
 
-    head = gradient.LinearHead.zeros(784, sign_plan.NUM_CLASSES, "softmax")
+    head = gradient.class_mean_head(_with_features(train_rows, pixels, "label"), "features", "label", sign_plan.NUM_CLASSES)
+    if not head.weights.size:  # no training rows
+        head = gradient.LinearHead.zeros(len(sign_plan.PIXELS), sign_plan.NUM_CLASSES, "softmax")
     opt = gradient.Adam(lr=lr, weight_decay=weight_decay)
     best, best_epoch, log = gradient.fit_epochs(
-        train_for_epoch, "features", "label", head, opt, evaluate, steps_per_epoch, max_epochs, patience, state_path=f"{run_dir}/state"
+        train_for_epoch, "features", "label", head, opt, evaluate, steps_per_epoch, max_epochs, patience, state_path=f"{run_dir}/state",
+        start_value=evaluate(head, -1)["monitor"],
     )
     spark.createDataFrame([(json.dumps(best.to_dict()),)], "model string").coalesce(1).write.mode("overwrite").text(f"{run_dir}/model")
     parts = [evaluate_head(best, part).select(F.lit(name).alias("split"), "rows", "accuracy") for name, part in (("valid", valid), ("test", test))]
@@ -104,10 +117,10 @@ def train_sign_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_table(head: gradient.LinearHead, table: DataFrame) -> DataFrame:
     """Logits and predicted class of every row of a wide pixel table with a caller-supplied head.
 
-    Null pixels read as 0; values are scaled by 1/255 as in training.
+    Null pixels read as 0; images are standardised as in training.
     """
     pixels = F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in sign_plan.PIXELS])
-    feats = table.select("member", "row_no", "label", _scaled(pixels).alias("features"))
+    feats = _with_features(table, pixels, "member", "row_no", "label")
     return gradient.score(feats, "features", head, ["member", "row_no", "label"]).withColumn("predicted", argmax(F.col("logits")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.imaging import PNG_SIGNATURE, DecodeError, decode_image
 from tessera.operators import metrics
-from tessera.plans import fleet, sign, streams, training_log
+from tessera.plans import fleet, sign, sign_model, streams, training_log
 from tessera.session import read_table, work_dir
 from tessera.sources.files import write_csv
 
@@ -65,3 +65,9 @@ def test_an_empty_curve_keeps_its_run(spark, tmp_path):
     spark.createDataFrame(rows, "run_id long, curves map<string,array<double>>").write.parquet(str(tmp_path / "runs.parquet"))
     found = {r.run_id: (r.iterations, r.best_iteration) for r in training_log.fleet_best_iteration(spark, str(tmp_path)).collect()}
     assert found == {1: (3, 1), 2: (0, None)}
+
+
+def test_sign_classifier_is_accurate_on_few_rows(spark, sf001):
+    results = sign_model.train_sign_model(spark, sf001, max_epochs=1)["results"]
+    found = {r.split: r.accuracy for r in spark.read.parquet(results).collect()}
+    assert found["test"] >= 0.6
