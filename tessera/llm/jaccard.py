@@ -55,12 +55,12 @@ def near_duplicate_classes(
 
     sets = rows.filter("n > 0 and id is not null").groupBy("f1", "f2", "n", "group").agg(F.min("id").alias("set_id"), F.first("bits").alias("bits"))
     sets = saved(spark, sets, "sets")
-    lists = _shared_lists(spark, rows, sets)
+    lists = _shared_lists(spark, rows, sets, percent)
 
     links, classes = None, None
     for turn in range(PIVOT_ROUNDS + 1):
         now = _with_class(lists, classes)
-        pairs = _pivot_pairs(now, turn, percent) if turn < PIVOT_ROUNDS else _open_pairs(now, percent)
+        pairs = _pivot_pairs(now, turn) if turn < PIVOT_ROUNDS else _open_pairs(now)
         pairs = saved(spark, _close_pairs(pairs, sets, percent), "pairs")
         found = saved(spark, _verified(pairs, _whole(spark, docs, sets, pairs, width), percent), "links")
         links = found if links is None else links.union(found)
@@ -94,7 +94,8 @@ def _signatures(levels, width: int, percent: int):
                     bits.append(np.packbits(seen).view(np.int64))
                     need = len(s) + (-percent * len(s)) // 100 + (len(s) > 0)
                     order = (common[s >> np.uint64(64 - BITS)].astype(np.uint64) << np.uint64(56)) | (s >> np.uint64(8))
-                    prefixes.append(np.sort(s[np.argpartition(order, need - 1)[:need]]) if need < len(s) else s)
+                    rare = np.argpartition(order, need - 1)[:need] if need < len(s) else np.arange(len(s))
+                    prefixes.append(s[rare[np.argsort(order[rare])]])
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])]).astype(np.int32)
                 flat = pa.array(np.concatenate(prefixes).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
@@ -124,57 +125,68 @@ def _whole_sets(width: int):
     return run
 
 
-def _shared_lists(spark: SparkSession, rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """(token, set_id, n) for the prefix shingles that several groups have, and for groups of several sets.
+def _shared_lists(spark: SparkSession, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(token, set_id, n, place, reach) for the prefix shingles that several groups have, and for groups of several sets.
 
     One set of each group brings the prefix, and each shingle's groups meet in one
     shuffle; most shingles are in one group only and go no further.
+
+    ``place`` is the shingle's place in the prefix, and ``reach`` the size of the
+    largest set that can link with this one if the shingle is the first they share:
+    the further back it stands, the fewer shingles are left to share. The first shared shingle of two sets that link
+    is within both reaches.
     """
     groups = sets.groupBy("group").agg(F.min("set_id").alias("id"), F.count("*").alias("members"))
-    postings = rows.join(groups, ["id", "group"]).select(F.explode("prefix").alias("token"), "group")
+    postings = rows.join(groups, ["id", "group"]).select(F.posexplode("prefix").alias("place", "token"), "group")
     token = Window.partitionBy("token")
     shared = postings.withColumns({"low": F.min("group").over(token), "high": F.max("group").over(token)}).filter("low < high")
-    own = groups.filter("members > 1").select(F.col("group").alias("token"), "group")
-    lists = shared.select("token", "group").union(own)
-    return saved(spark, lists.join(sets.select("group", "set_id", "n"), "group").select("token", "set_id", "n"), "lists")
+    own = groups.filter("members > 1").select(F.col("group").alias("token"), "group", F.lit(0))
+    lists = shared.select("token", "group", "place").union(own).join(sets.select("group", "set_id", "n"), "group")
+    reach = F.floor((F.col("n") * 100 - F.col("place") * (100 + percent)) / percent).cast("int")
+    return saved(spark, lists.select("token", "set_id", "n", "place", reach.alias("reach")), "lists")
 
 
 def _with_class(lists: DataFrame, classes: DataFrame | None) -> DataFrame:
     if classes is None:
         return lists.withColumn("class", F.col("set_id"))
     named = lists.join(classes, F.col("set_id") == F.col("node"), "left")
-    return named.select("token", "set_id", "n", F.coalesce("component", "set_id").alias("class"))
+    return named.select("token", "set_id", "n", "place", "reach", F.coalesce("component", "set_id").alias("class"))
+
 
+def _within_reach(n: str, reach: str, other_n: str, other_reach: str) -> Column:
+    return (F.col(n) <= F.col(other_reach)) & (F.col(other_n) <= F.col(reach))
 
-def _sizes_fit(a: str, b: str, percent: int) -> Column:
-    """Sets whose sizes differ more than this cannot be similar enough."""
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
+def _pivot_pairs(lists: DataFrame, turn: int) -> DataFrame:
+    """Each set beside a pivot of each of its lists; lists are dealt to PIVOTS orders, so it meets several.
 
-def _pivot_pairs(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each set beside a pivot of each of its lists; lists are dealt to PIVOTS orders, so it meets several."""
-    rank = F.xxhash64(F.col("set_id"), F.pmod("token", F.lit(PIVOTS)), F.lit(turn))
-    best = lists.groupBy("token").agg(F.min(F.struct(rank.alias("rank"), "set_id", "n", "class")).alias("p"))
-    pairs = lists.join(best, "token").filter(F.col("class") != F.col("p.class")).filter(_sizes_fit("n", "p.n", percent))
+    The first pivots are the sets with the fewest rarer shingles before the shared
+    one. Among copies with different changes these are the least changed, which link
+    with the most others. Later pivots are drawn by hash.
+    """
+    drawn = F.xxhash64(F.col("set_id"), F.pmod("token", F.lit(PIVOTS)), F.lit(turn))
+    rank = F.struct(F.col("place") if turn == 0 else F.lit(0), drawn)
+    best = lists.groupBy("token").agg(F.min(F.struct(rank.alias("rank"), "set_id", "n", "reach", "class")).alias("p"))
+    pairs = lists.join(best, "token").filter(F.col("class") != F.col("p.class")).filter(_within_reach("n", "reach", "p.n", "p.reach"))
     return pairs.select(F.least("set_id", "p.set_id").alias("a"), F.greatest("set_id", "p.set_id").alias("b")).distinct()
 
 
-def _open_pairs(lists: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a list and are in different classes.
+def _open_pairs(lists: DataFrame) -> DataFrame:
+    """All pairs that are in different classes and share a list within both reaches.
 
-    Classes that meet in a list are paired first, by their range of sizes, and
-    then expanded; pairs within a class never come up.
+    Classes that meet in a list are paired first, by their smallest size and longest
+    reach, and then expanded; pairs within a class never come up.
     """
-    met = lists.groupBy("token", "class").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    mixed = met.groupBy("token").agg(F.min("class").alias("x"), F.max("class").alias("y")).filter("x < y").select("token")
-    met = met.join(mixed, "token")
-    other = met.select("token", F.col("class").alias("class_b"), F.col("low").alias("low_b"), F.col("high").alias("high_b"))
-    classes = met.join(other, "token").filter("class < class_b")
-    classes = classes.filter((F.col("high") * 100 >= F.col("low_b") * percent) & (F.col("high_b") * 100 >= F.col("low") * percent))
-    a = lists.select("token", "class", F.col("set_id").alias("a"), F.col("n").alias("n_a"))
-    b = lists.select("token", F.col("class").alias("class_b"), F.col("set_id").alias("b"), F.col("n").alias("n_b"))
+    met = lists.groupBy("token", "class").agg(F.min("n").alias("low"), F.max("reach").alias("far"))
+    bounds = met.groupBy("token").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.min("low").alias("least"), F.max("far").alias("most"))
+    # Classes that reach no set of the list, and classes that none reaches, are not paired.
+    met = met.join(bounds.filter("x < y"), "token").filter("least <= far and low <= most").select("token", "class", "low", "far")
+    other = met.select("token", F.col("class").alias("class_b"), F.col("low").alias("low_b"), F.col("far").alias("far_b"))
+    classes = met.join(other, "token").filter("class < class_b").filter(_within_reach("low", "far", "low_b", "far_b"))
+    a = lists.select("token", "class", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
+    b = lists.select("token", F.col("class").alias("class_b"), F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
     pairs = classes.select("token", "class", "class_b").join(a, ["token", "class"]).join(b, ["token", "class_b"])
-    return pairs.filter(_sizes_fit("n_a", "n_b", percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.filter(_within_reach("n_a", "reach_a", "n_b", "reach_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _close_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
