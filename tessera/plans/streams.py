@@ -35,7 +35,7 @@ FROM ({INGEST_BATCH_LOG_SQL}) GROUP BY ALL"""
 def ingest_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the batch log into the curated table (one row per batch value) and return it."""
     out = _run_batch_log(spark, data_dir, with_rollup=False)
-    return spark.read.parquet(f"{out}/curated").select(
+    return batch_log.curated_values(spark, f"{out}/curated").select(
         "run_id", "phase", "epoch", "batch_idx", "metric", "step", "value", "batch_size", "logged_at"
     )
 
@@ -43,7 +43,7 @@ def ingest_batch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_epoch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the batch log and return the epoch rollups kept current per micro-batch."""
     out = _run_batch_log(spark, data_dir, with_rollup=True)
-    return spark.read.parquet(f"{out}/epoch_rollup").select(
+    return batch_log.current_rollups(spark, f"{out}/epoch_rollup").select(
         "run_id", "epoch", "phase", "metric", "value", "batches", "rows_seen"
     )
 

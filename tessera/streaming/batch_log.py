@@ -1,13 +1,11 @@
 """Stream the per-batch training log into a curated table and keep epoch rollups current.
 
-Each micro-batch is merged by key into the curated table, which is
-partitioned by (run_id, epoch): only partitions the micro-batch touches are
-read, merged with the ``latest_batch_values`` rule and rewritten with dynamic
-partition overwrite. The rule picks the same row whatever the arrival order
-and however often a row is seen, so a micro-batch replayed after a failure
-changes nothing, and late rows (hours or days after their epoch) simply touch
-an older partition. Progress lives in the stream checkpoint, so a restarted
-query resumes where it stopped.
+Each micro-batch is reduced by the ``latest_batch_values`` rule and written to a folder
+of its own, named for the stream and the micro-batch; ``curated_values`` applies the same
+rule to all folders, which merges them by key. Nothing written earlier is ever replaced,
+so a crash at any moment loses no rows: the restarted stream repeats its last micro-batch
+and writes that folder anew. The rule picks the same row whatever the arrival order and
+however often a row is seen, so repeated and late rows need no special care.
 """
 
 from __future__ import annotations
@@ -18,47 +16,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import runlog
 
-PARTITIONS = ["run_id", "epoch"]
+VALUE_COLUMNS = ["run_id", "phase", "epoch", "batch_idx", "metric", "step", "value", "batch_size", "logged_at", "ingested_at"]
+ROLLUP_KEYS = ["run_id", "epoch", "phase", "metric"]
+#: Rows are stored by a hash of run and epoch, so that a refresh reads only the parts it needs.
+BUCKETS = 32
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def curated_values(spark: SparkSession, table: str) -> DataFrame:
+    """Every batch value of the curated table once, as last logged."""
+    return runlog.latest_batch_values(spark.read.parquet(table).select(*VALUE_COLUMNS))
 
 
-def merge_into(spark: SparkSession, updates: DataFrame, table: str, partitions=PARTITIONS) -> DataFrame:
-    """Merge reduced rows into a partitioned table; returns the touched partition keys.
+def current_rollups(spark: SparkSession, table: str) -> DataFrame:
+    """The newest rollup of each run, epoch, phase and metric."""
+    rollups = spark.read.parquet(table)
+    values = [c for c in rollups.columns if c not in (*ROLLUP_KEYS, "refreshed_at", "stream", "batch")]
+    newest = rollups.groupBy(*ROLLUP_KEYS).agg(F.max_by(F.struct(*values), "refreshed_at").alias("newest"))
+    return newest.select(*ROLLUP_KEYS, "newest.*")
+
+
+def append_values(updates: DataFrame, table: str, part: str) -> None:
+    """Write reduced rows to the folder ``part`` of the curated table, replacing only an earlier try of the same part."""
+    bucket = F.pmod(F.hash("run_id", "epoch"), F.lit(BUCKETS))
+    rows = updates.select(*VALUE_COLUMNS, bucket.alias("bucket")).repartition("bucket")
+    rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/{part}")
 
-    The merged partitions are checkpointed before the overwrite, which cuts
-    the plan's read of the table it replaces.
-    """
-    touched = updates.select(*partitions).distinct()
-    if _exists(spark, table):
-        current = spark.read.parquet(table).join(touched, partitions, "left_semi")
-        both = current.unionByName(updates, allowMissingColumns=True)
-    else:
-        both = updates
-    # One task per (run_id, epoch): each partition folder gets one file. A
-    # partition is one epoch of one run, so even a hot run splits into many.
-    merged = (
-        runlog.latest_batch_values(
-            both.select("run_id", "phase", "epoch", "batch_idx", "metric", "step", "value", "batch_size", "logged_at", "ingested_at")
-        )
-        .repartition(*partitions)
-        .checkpoint(eager=True)
-    )
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(table)
-    return touched
-
-
-def refresh_rollup(spark: SparkSession, curated: str, rollup: str, touched: DataFrame, partitions=PARTITIONS) -> None:
-    """Recompute epoch rollups for the touched (run_id, epoch) partitions only."""
-    rows = spark.read.parquet(curated).join(touched, partitions, "left_semi")
-    runlog.rollup_batches(rows).repartition(*partitions).checkpoint(eager=True).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(*partitions).parquet(rollup)
+
+def refresh_rollup(spark: SparkSession, curated: str, rollup: str, part: str) -> None:
+    """Compute the rollups of the runs and epochs that ``part`` touched, from all their values."""
+    touched = spark.read.parquet(f"{curated}/{part}").select("bucket", "run_id", "epoch").distinct()
+    rows = spark.read.parquet(curated).join(touched, ["bucket", "run_id", "epoch"], "left_semi").select(*VALUE_COLUMNS)
+    fresh = runlog.rollup_batches(runlog.latest_batch_values(rows)).withColumn("refreshed_at", F.current_timestamp())
+    fresh.write.mode("overwrite").parquet(f"{rollup}/{part}")
 
 
 def batch_log_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
@@ -67,15 +56,19 @@ def batch_log_stream(spark: SparkSession, folder: str, schema, files_per_trigger
 
 
 def start_ingest(stream: DataFrame, curated: str, checkpoint: str, rollup: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the merge stream; with ``rollup`` epoch values are refreshed after each merge."""
-    spark = stream.sparkSession
+    """Start the ingesting stream; with ``rollup`` epoch values are refreshed after each micro-batch.
+
+    A stream keeps its id in its checkpoint. A stream with a new checkpoint writes beside the earlier ones.
+    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        reduced = runlog.latest_batch_values(batch)
-        touched = merge_into(spark, reduced, curated).checkpoint(eager=True)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        part = f"stream={stream_id}/batch={batch_id}"
+        append_values(runlog.latest_batch_values(batch), curated, part)
         if rollup is not None:
-            refresh_rollup(spark, curated, rollup, touched)
+            refresh_rollup(spark, curated, rollup, part)
 
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

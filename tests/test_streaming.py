@@ -5,6 +5,8 @@ import os
 import shutil
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tessera.operators import dataset, runlog
@@ -40,13 +42,41 @@ def test_batch_log_stream_matches_batch(spark, sf001):
     stream = batch_log.batch_log_stream(spark, landing, log.schema)
     batch_log.start_ingest(stream, f"{out}/curated", f"{out}/ckpt", f"{out}/rollup").awaitTermination()
     want = runlog.rollup_batches(runlog.latest_batch_values(log))
-    got = spark.read.parquet(f"{out}/rollup").select(*want.columns)
+    got = batch_log.current_rollups(spark, f"{out}/rollup").select(*want.columns)
     cols = want.columns
     assert rows(got.toPandas(), cols) == rows(want.toPandas(), cols)
-    curated = spark.read.parquet(f"{out}/curated")
+    curated = batch_log.curated_values(spark, f"{out}/curated")
     assert curated.count() == runlog.latest_batch_values(log).count()
 
 
+def test_crash_while_writing_loses_no_rows(spark, sf001, monkeypatch):
+    log = read_table(spark, sf001, "batch_log").filter("epoch < 2")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+
+    def run():
+        stream = batch_log.batch_log_stream(spark, landing, log.schema)
+        batch_log.start_ingest(stream, f"{out}/curated", f"{out}/ckpt").awaitTermination()
+
+    _land(log.filter("batch_idx % 2 = 0"), landing, "a.parquet")
+    run()
+    _land(log.filter("batch_idx % 2 = 1"), landing, "b.parquet")
+    write = batch_log.append_values
+
+    def crash(updates, table, part):
+        write(updates.filter("batch_idx % 4 = 1"), table, part)
+        raise RuntimeError("stopped half-way")
+
+    monkeypatch.setattr(batch_log, "append_values", crash)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(batch_log, "append_values", write)
+    run()
+    want = runlog.latest_batch_values(log).select(*batch_log.VALUE_COLUMNS)
+    got = batch_log.curated_values(spark, f"{out}/curated").select(*want.columns)
+    assert rows(got.toPandas(), want.columns) == rows(want.toPandas(), want.columns)
+
+
 def test_scoring_stream_matches_batch(spark, sf001):
     listing = read_table(spark, sf001, "scan_files")
     folder = dataset.infer_folder(listing)
