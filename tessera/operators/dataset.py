@@ -21,16 +21,6 @@ NO_FINDING = "No Finding"
 SPLIT_LISTS = {"train_val_list.txt": "train_val", "test_list.txt": "test"}
 
 
-def infer_folder(listing: DataFrame, path: str = "path") -> str:
-    """The listing's root: the shallowest folder holding a file."""
-    row = (
-        listing.select(F.regexp_extract(path, r"^(.*/)[^/]*$", 1).alias("d"))
-        .agg(F.min_by("d", F.length("d")).alias("d"))
-        .first()
-    )
-    return row["d"] if row and row["d"] else "/"
-
-
 def file_keys(listing: DataFrame, folder: str, path: str = "path") -> DataFrame:
     """Add file_name, stem, extension and top_level columns from the path."""
     name = file_name(F.col(path))

@@ -16,19 +16,16 @@ from ..session import read_table, read_wide_arrays, work_dir
 from ..sources.files import KEEP_SPACES, write_csv
 
 SEED = sampling.DEFAULT_SEED
+#: The scan folder that the listing describes; files in folders below it are not top-level.
+SCAN_FOLDER = "file:/mnt/scans/images/"
 
 
 def _listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    listing = read_table(spark, data_dir, "scan_files")
-    return listing, dataset.infer_folder(listing)
-
-
-# The listing's root in SQL: the shallowest folder holding a file.
-_FOLDER = "(SELECT arg_min(d, length(d)) FROM (SELECT regexp_extract(path, '^(.*/)[^/]*$', 1) AS d FROM scan_files))"
+    return read_table(spark, data_dir, "scan_files"), SCAN_FOLDER
 
 
 def _with_folder(sql: str) -> str:
-    return sql.replace("__FOLDER__", _FOLDER)
+    return sql.replace("__FOLDER__", f"'{SCAN_FOLDER}'")
 
 
 def clean_id_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,9 +259,8 @@ def attach_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest rows with the decoded shape of their file; undecodable files drop out."""
     manifest = scan_manifest(spark, data_dir)
     files = _decodable_top_level(spark, data_dir).select(F.col("file_name").alias("image_index"), "content")
-    # Attach by name first, then decode only the files the manifest names.
-    needed = files.join(manifest.select("image_index").distinct(), "image_index", "left_semi")
-    facts = images.decode_facts(needed, keep=["image_index"]).filter("ok")
+    # Decoded where they are read, so the join moves a few numbers per file and no images.
+    facts = images.decode_facts(files, keep=["image_index"]).filter("ok")
     return manifest.join(facts, "image_index").select("image_index", "split", "target", "height", "width", "channels")
 
 
@@ -445,7 +441,8 @@ def scan_pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation over all pixels of the train_val images."""
     manifest = scan_manifest(spark, data_dir).filter(F.col("split") == "train_val").select("image_index").distinct()
     files = _decodable_top_level(spark, data_dir).select(F.col("file_name").alias("image_index"), "content")
-    moments = images.pixel_moments(files.join(manifest, "image_index", "left_semi"), ["image_index"])
+    # Measured where they are read, so the join moves three sums per file and no images.
+    moments = images.pixel_moments(files, ["image_index"]).join(manifest, "image_index", "left_semi")
     agg = moments.agg(F.count(F.lit(1)).alias("images"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
     mean = F.col("s") / F.col("n")
     return agg.select(

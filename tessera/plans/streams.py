@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import dataset
 from ..session import read_table, work_dir
 from ..streaming import batch_log, scoring
+from .scan import SCAN_FOLDER
 
 
 def _run_batch_log(spark: SparkSession, data_dir: str, with_rollup: bool) -> str:
@@ -51,12 +51,11 @@ def stream_epoch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_new_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the scan folder's files as a stream and return the appended rows."""
     listing = read_table(spark, data_dir, "scan_files")
-    folder = dataset.infer_folder(listing)
     stream = (
         spark.readStream.schema(listing.schema)
         .option("maxFilesPerTrigger", 1)
         .parquet(f"{data_dir}/scan_files.parquet*")
     )
     out = work_dir(spark, "scan_score_stream")
-    scoring.start_scoring(stream, folder, f"{out}/scores", f"{out}/_checkpoint").awaitTermination()
+    scoring.start_scoring(stream, SCAN_FOLDER, f"{out}/scores", f"{out}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/scores")

@@ -165,10 +165,11 @@ def publish_runs(runs: DataFrame, out_dir: str) -> dict:
     """Write the registry as three tables: runs, params (long) and tags, the last two partitioned by run.
 
     Writing uses dynamic partition overwrite, so republishing a run replaces
-    its partitions and leaves other runs alone.
+    its partitions and leaves other runs alone. A run without parameters or tags
+    has one row with nulls, which replaces what an earlier version of it had.
     """
-    params = runs.select("run_id", F.explode("params").alias("param", "value"))
-    tags = runs.select("run_id", F.posexplode("tags").alias("position", "tag"))
+    params = runs.select("run_id", F.explode_outer("params").alias("param", "value"))
+    tags = runs.select("run_id", F.posexplode_outer("tags").alias("position", "tag"))
     runs.drop("params", "tags").write.mode("overwrite").parquet(f"{out_dir}/runs")
     params.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out_dir}/params")
     tags.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out_dir}/tags")
@@ -179,7 +180,8 @@ def publish_run_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the registry and return its parameters in long form."""
     out = work_dir(spark, "run_tables")
     paths = publish_runs(_runs(spark, data_dir), out)
-    return spark.read.parquet(paths["params"]).select(F.col("run_id").cast("long"), "param", "value")
+    params = spark.read.parquet(paths["params"]).filter("param is not null")
+    return params.select(F.col("run_id").cast("long"), "param", "value")
 
 
 PUBLISH_RUN_TABLES_SQL = """

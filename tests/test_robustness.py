@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.imaging import PNG_SIGNATURE, DecodeError, decode_image
-from tessera.operators import metrics
+from tessera.operators import dataset, metrics
 from tessera.plans import fleet, sign, sign_model, streams, training_log
+from tessera.plans.scan import SCAN_FOLDER
+from tessera.plans.training_log import publish_runs
 from tessera.session import read_table, work_dir
 from tessera.sources.files import write_csv
 
@@ -71,3 +73,17 @@ def test_sign_classifier_is_accurate_on_few_rows(spark, sf001):
     results = sign_model.train_sign_model(spark, sf001, max_epochs=1)["results"]
     found = {r.split: r.accuracy for r in spark.read.parquet(results).collect()}
     assert found["test"] >= 0.6
+
+
+def test_republished_run_loses_its_old_parameters(spark, tmp_path):
+    schema = "run_id bigint, params map<string,string>, tags array<string>"
+    publish_runs(spark.createDataFrame([(1, {"lr": "0.1"}, ["gpu"]), (2, {"lr": "0.2"}, [])], schema), str(tmp_path))
+    paths = publish_runs(spark.createDataFrame([(1, {}, None)], schema), str(tmp_path))
+    params = spark.read.parquet(paths["params"]).filter("param is not null")
+    assert [(r.run_id, r.param, r.value) for r in params.collect()] == [(2, "lr", "0.2")]
+    assert spark.read.parquet(paths["tags"]).filter("tag is not null").count() == 0
+
+
+def test_files_below_the_scan_folder_are_not_top_level(spark):
+    listing = spark.createDataFrame([(f"{SCAN_FOLDER}rejected/a.png", 1), (f"{SCAN_FOLDER}rejected/b.png", 1)], "path string, length bigint")
+    assert dataset.list_images(listing, SCAN_FOLDER).count() == 0

@@ -9,8 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tessera.operators import dataset, runlog
-from tessera.plans.scan import score_files
+from tessera.operators import runlog
+from tessera.plans.scan import SCAN_FOLDER, score_files
 from tessera.session import read_table
 from tessera.streaming import batch_log, scoring
 
@@ -79,16 +79,15 @@ def test_crash_while_writing_loses_no_rows(spark, sf001, monkeypatch):
 
 def test_scoring_stream_matches_batch(spark, sf001):
     listing = read_table(spark, sf001, "scan_files")
-    folder = dataset.infer_folder(listing)
     landing = tempfile.mkdtemp(prefix="landing-")
     out = tempfile.mkdtemp(prefix="scores-")
     ordered = listing.withColumn("_h", F.xxhash64("path") % 2)
     _land(ordered.filter("_h = 0").drop("_h"), landing, "a.parquet")
     stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    scoring.start_scoring(stream, folder, f"{out}/scores", f"{out}/ckpt").awaitTermination()
+    scoring.start_scoring(stream, SCAN_FOLDER, f"{out}/scores", f"{out}/ckpt").awaitTermination()
     _land(ordered.filter("_h != 0").drop("_h"), landing, "b.parquet")
     stream = spark.readStream.schema(listing.schema).option("maxFilesPerTrigger", 1).parquet(landing)
-    scoring.start_scoring(stream, folder, f"{out}/scores", f"{out}/ckpt").awaitTermination()
+    scoring.start_scoring(stream, SCAN_FOLDER, f"{out}/scores", f"{out}/ckpt").awaitTermination()
     got = spark.read.parquet(f"{out}/scores")
-    want = score_files(listing, folder)
+    want = score_files(listing, SCAN_FOLDER)
     assert rows(got.toPandas(), want.columns) == rows(want.toPandas(), want.columns)
