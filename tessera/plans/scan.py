@@ -260,7 +260,7 @@ def attach_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = scan_manifest(spark, data_dir)
     files = _decodable_top_level(spark, data_dir).select(F.col("file_name").alias("image_index"), "content")
     # Decoded where they are read, so the join moves a few numbers per file and no images.
-    facts = images.decode_facts(files, keep=["image_index"]).filter("ok")
+    facts = images.decode_facts(files, keep=["image_index"]).filter("ok").dropDuplicates(["image_index"])
     return manifest.join(facts, "image_index").select("image_index", "split", "target", "height", "width", "channels")
 
 
@@ -442,7 +442,7 @@ def scan_pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = scan_manifest(spark, data_dir).filter(F.col("split") == "train_val").select("image_index").distinct()
     files = _decodable_top_level(spark, data_dir).select(F.col("file_name").alias("image_index"), "content")
     # Measured where they are read, so the join moves three sums per file and no images.
-    moments = images.pixel_moments(files, ["image_index"]).join(manifest, "image_index", "left_semi")
+    moments = images.pixel_moments(files, ["image_index"]).dropDuplicates(["image_index"]).join(manifest, "image_index", "left_semi")
     agg = moments.agg(F.count(F.lit(1)).alias("images"), F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("ss").alias("ss"))
     mean = F.col("s") / F.col("n")
     return agg.select(
