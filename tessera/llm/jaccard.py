@@ -185,7 +185,9 @@ def _open_pairs(lists: DataFrame) -> DataFrame:
     classes = met.join(other, "token").filter("class < class_b").filter(_within_reach("low", "far", "low_b", "far_b"))
     a = lists.select("token", "class", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("reach").alias("reach_a"))
     b = lists.select("token", F.col("class").alias("class_b"), F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("reach").alias("reach_b"))
-    pairs = classes.select("token", "class", "class_b").join(a, ["token", "class"]).join(b, ["token", "class_b"])
+    # A member that reaches nothing of the other class is not expanded further.
+    ends = classes.select("token", "class", "class_b", "low_b", "far_b").join(a, ["token", "class"])
+    pairs = ends.filter(_within_reach("n_a", "reach_a", "low_b", "far_b")).join(b, ["token", "class_b"])
     return pairs.filter(_within_reach("n_a", "reach_a", "n_b", "reach_b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
