@@ -59,27 +59,30 @@ def masked(hashes: np.ndarray, mask: str) -> np.ndarray:
     return total
 
 
-def best_passage(same: np.ndarray, least_share: float) -> tuple[int, int]:
-    """Start and end of the run with the highest score: agreeing words count 1 - share, others -share."""
-    total = np.concatenate([[0.0], np.cumsum(np.where(same, 1 - least_share + 1e-9, -least_share))])
-    low = np.minimum.accumulate(total)
-    end = int(np.argmax(total - low))
-    return int(np.argmin(total[: end + 1])), end
+def longest_passage(same: np.ndarray, least_share: float) -> tuple[int, int]:
+    """Start and end of the longest run in which at least ``least_share`` of the words agree."""
+    # A run has that share if this sum is no lower at its end than at its start.
+    total = np.concatenate([[0], np.cumsum(same)]) - (least_share - 1e-9) * np.arange(len(same) + 1)
+    highest_after = np.maximum.accumulate(total[::-1])[::-1]
+    ends = np.searchsorted(-highest_after, -total, side="right") - 1
+    start = int(np.argmax(ends - np.arange(len(total))))
+    return start, int(ends[start])
 
 
 def find_passages(index: Index, doc: np.ndarray, hits: list[tuple[np.ndarray, np.ndarray]], least_words: int, least_share: float) -> list[tuple]:
-    """The best passage of each item in one document; ``hits`` pairs places in the document and in the items."""
+    """The passage of each item in one document with the most agreeing words; ``hits`` pairs places in the document and in the items."""
     at, place = (np.concatenate(x) for x in zip(*hits, strict=True))
     found: dict[int, tuple] = {}
     for shift, owner in set(zip((at - place).tolist(), index.owner[place].tolist(), strict=True)):
         a, b = index.bounds[owner], index.bounds[owner + 1]
         start, end = max(a, -shift), min(b, len(doc) - shift)
         same = index.words[start:end] == doc[start + shift : end + shift]
-        x, y = best_passage(same, least_share)
-        matched = int(same[x:y].sum())
+        x, y = longest_passage(same, least_share)
+        agreeing = x + np.flatnonzero(same[x:y])
         # A short item counts when all of it is there.
-        if y - x >= min(least_words, b - a) and matched > found.get(owner, (0, 0, 0, 0))[3]:
-            found[owner] = (index.items[owner], int(start + shift + x), y - x, matched)
+        if y - x >= min(least_words, b - a) and len(agreeing) > found.get(owner, (0, 0, 0, 0))[3]:
+            first, last = int(agreeing[0]), int(agreeing[-1])
+            found[owner] = (index.items[owner], int(start + shift + first), last + 1 - first, len(agreeing))
     return sorted(found.values())
 
 
@@ -91,7 +94,8 @@ def contaminated_passages(
     ``benchmark`` has item_id and text. Adds item_id, ``start`` (number of words before
     the passage in the document), ``words`` (its length) and ``matched`` (words that
     agree). A passage has ``least_words`` words or all of a shorter item, and at least
-    ``least_share`` of its words agree with the item's. Null and blank texts on either
+    ``least_share`` of its words agree with the item's; changed words at its ends count
+    for this, but ``start`` and ``words`` leave them out. Null and blank texts on either
     side match nothing. Columns that already have these names are replaced.
 
     The items are compared in blocks of about PASS_BYTES, each in one pass over the

@@ -141,3 +141,17 @@ def test_passages_with_changed_words_are_found(spark):
     items = spark.createDataFrame([(5, " ".join(item)), (6, None), (7, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id): (r.start, r.words, r.matched) for r in contaminated_passages(spark, docs, items).collect()}
     assert got == {(0, 5): (300, 40, 40), (1, 5): (2, 39, 34)}
+
+
+def test_short_items_changed_near_an_end_are_found(spark):
+    rng = random.Random(8)
+    words = [f"w{k}" for k in range(5000)]
+    items, texts = [], []
+    for size in range(13, 21):
+        for place in (0, 1, 3, size - 4, size - 2, size - 1):
+            item = rng.sample(words, size)
+            items.append((len(items), " ".join(item)))
+            texts.append((len(texts), " ".join([*rng.choices(words, k=30), *item[:place], "changed", *item[place + 1 :], *rng.choices(words, k=30)])))
+    docs, benchmark = spark.createDataFrame(texts, "doc_id int, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.matched for r in contaminated_passages(spark, docs, benchmark).collect()}
+    assert got == {(k, k): len(text.split()) - 1 for k, text in items}
