@@ -3,8 +3,9 @@
 Training needs labelled tokens, while labels are usually given for documents. So
 tokens are labelled first: a word or word beginning marks a toxic token when it
 occurs almost only in toxic documents, too often for chance. A two-state chain is
-then trained on windows of these tokens. Scoring runs forward-backward over each
-whole text; tokens whose marginal probability reaches 0.5 are the toxic spans.
+then trained on windows of these tokens, the short last one of each text included.
+Scoring runs forward-backward over each whole text; tokens whose marginal probability
+reaches 0.5 are the toxic spans.
 """
 
 from __future__ import annotations
@@ -142,7 +143,7 @@ def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
         marked = marks[tokens]
         if marked.any() != label:
             continue  # no marker shows why it is toxic, or it is clean in spite of one
-        for a in range(0, len(tokens) - WINDOW + 1, WINDOW):
+        for a in range(0, len(tokens), WINDOW):
             if marked[a : a + WINDOW].any() or rng.random() < 0.5:
                 windows.append(tokens[a : a + WINDOW])
     if not windows:
@@ -153,8 +154,8 @@ def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
     # Otherwise one toxic word would taint the harmless words that begin like it.
     speaks = np.zeros(len(weights), dtype=bool)
     speaks[[zlib.crc32(p.encode()) % BUCKETS for w in ids for p in _parts(w) if p == w or p in markers]] = True
-    bounds = np.arange(0, len(tokens) + 1, WINDOW)
-    inner = np.flatnonzero(np.arange(len(tokens)) % WINDOW < WINDOW - 1)
+    bounds = np.concatenate([[0], np.cumsum([len(w) for w in windows])])
+    inner = np.delete(np.arange(len(tokens)), bounds[1:] - 1)
     pairs = np.array([[np.sum((wanted[inner] == i) & (wanted[inner + 1] == j)) for j in (0, 1)] for i in (0, 1)], dtype=float)
     scale = max(wanted.sum(), 1.0)
     state = [(np.zeros_like(x), np.zeros_like(x)) for x in (weights, steps)]

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tessera.llm import language, quality, toxicity
 from tessera.llm.sampling import labelled_sample
@@ -74,6 +75,22 @@ def test_toxic_spans_point_at_the_words(spark):
     assert all(found[i].toxicity < 0.5 and not found[i].toxic_spans for i in range(1, len(rows)))
 
 
+@pytest.mark.parametrize(("size", "first"), [(12, 0), (45, 32)])
+def test_toxic_words_of_short_texts_and_last_parts_are_learned(size, first):
+    rng = np.random.default_rng(4)
+    words = np.array([a + b + c for a in "bdfgklmn" for b in "aeiou" for c in "prstvz"])
+
+    def text(toxic):
+        tokens = list(rng.choice(words, size))
+        if toxic:
+            tokens[rng.integers(first, size)] = "vileword"
+        return " ".join(tokens)
+
+    model = toxicity.fit(pd.DataFrame([(text(k % 2), k % 2) for k in range(200)], columns=["text", "label"]))
+    scores, _ = toxicity.tag([text(k % 2) for k in range(40)], toxicity._Scores(model))
+    assert [s >= 0.5 for s in scores] == [k % 2 == 1 for k in range(40)]
+
+
 def test_sample_holds_each_text_once_whatever_the_storage(spark):
     rows = [(i, f"text {i % 400}") for i in range(1200)] + [(None, "no id"), (5, None), (6, "x" * 30_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
