@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components, saved
 from tessera.session import ship_package
 
+#: A forest has at least TREES trees, and more until this share of pairs at the least cosine meet in a leaf.
 TREES = 12
+RECALL = 0.99
+#: Where so many trees do not reach it, leaves are made larger.
+MOST_TREES = 64
+#: Pairs that a forest is tried on.
+PROBES = 4000
 #: Vectors wanted in a leaf; a group of more than BLOCK is compared in blocks, by several tasks.
 LEAF = 256
 BLOCK = 1024
@@ -48,8 +54,8 @@ class Tree:
 
     def __init__(self, points: np.ndarray, depth: int, seed: int):
         self.directions = np.random.default_rng(seed).normal(size=(points.shape[1], depth))
-        self.margin = SPILL / np.sqrt(points.shape[1]) * np.linalg.norm(self.directions, axis=0)
         sides = points @ self.directions
+        self.margin = SPILL * sides.std(axis=0)
         self.own = min(depth, max(0, int(np.log2(max(1, len(points)) / LEAST_POINTS))))
         nodes, self.cuts = np.zeros(len(points), dtype=np.int64), []
         for level in range(self.own):
@@ -86,6 +92,34 @@ def _medians(sides: np.ndarray, nodes: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
+def neighbours(x: np.ndarray, cosine: float, seed: int = 0) -> np.ndarray:
+    """For each unit vector another one in a random direction from it, at the given cosine."""
+    away = np.random.default_rng(seed).normal(size=x.shape)
+    away -= np.sum(away * x, axis=1, keepdims=True) * x
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * away
+
+
+def grow_forest(points: np.ndarray, depth: int, least: float, trees: int = TREES) -> list[Tree]:
+    """Trees in which RECALL of the pairs with cosine ``least`` share a leaf, ``trees`` of them or more.
+
+    How often a tree parts such a pair depends on its depth and on how the vectors are
+    spread, so it is measured: on points of the sample and made-up neighbours of them.
+    """
+    x = points[:PROBES]
+    y = neighbours(x, least)
+    for levels in range(depth, 0, -1):
+        forest, apart = [], np.ones(len(x), dtype=bool)
+        while len(forest) < trees or apart.mean() > 1 - RECALL and len(forest) < MOST_TREES:
+            tree = Tree(points, levels, len(forest))
+            (a, leaf), (b, other) = tree.leaves(x), tree.leaves(y)
+            apart[a[np.isin(a << levels | leaf, b << levels | other)]] = False
+            forest.append(tree)
+        if apart.mean() <= 1 - RECALL:
+            return forest
+    return [Tree(points, 0, 0)]
+
+
 def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, key: str = "vec_id", column: str = "embedding", least: float = 0.9, trees: int = TREES) -> DataFrame:
     """Links between vectors whose cosine is ``least`` or more.
 
@@ -96,7 +130,8 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, key: str = "
     with a null key have a null component and are not kept. Other columns are ignored.
 
     Equal vectors are compared once, whatever their number. The cuts come from a sample
-    of SAMPLE vectors; all vectors are put into leaves. A component of many different
+    of SAMPLE vectors; all vectors are put into leaves. ``trees`` is the smallest number
+    of trees; larger tables and less evenly spread vectors get more. A component of many different
     vectors costs the square of its size in comparisons, spread over tasks in blocks.
     """
     ship_package(spark)
@@ -106,7 +141,7 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, key: str = "
     own = rows.filter(sound).groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     own = saved(spark, own.withColumn("size", F.size("v")), "vectors")
 
-    spread = saved(spark, _in_leaves(spark, own, trees), "leaves")
+    spread = saved(spark, _in_leaves(spark, own, least, trees), "leaves")
     edges = _compared(spread, ["tree", "size", "leaf"], _joined(least), "a bigint, b bigint")
     parts = connected_components(spark, edges)
     members = own.join(parts, "node").select("node", "v", "copies", "component", "size")
@@ -121,10 +156,10 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, key: str = "
     return out.select(F.col("id").alias(key), F.col("links").alias("n_links"), F.col("component").alias("component_id"), F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
 
 
-def _in_leaves(spark: SparkSession, own: DataFrame, trees: int) -> DataFrame:
+def _in_leaves(spark: SparkSession, own: DataFrame, least: float, trees: int) -> DataFrame:
     sample = own.orderBy(F.xxhash64("v"), "node").limit(SAMPLE).select("v", "size").toPandas()
     depth = max(0, int(np.ceil(np.log2(max(1, own.count()) / LEAF))))
-    forests = {int(size): [Tree(unit(part["v"]), depth, seed) for seed in range(trees)] for size, part in sample.groupby("size")}
+    forests = {int(size): grow_forest(unit(part["v"]), depth, least, trees) for size, part in sample.groupby("size")}
     shared = spark.sparkContext.broadcast(forests)
 
     def run(batches):

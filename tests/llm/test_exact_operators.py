@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, chat, hosts, warc
+from tessera.llm import bpe, chat, hosts, vectors, warc
 from tessera.llm.contamination import contaminated_passages
 from tessera.llm.jaccard import near_duplicate_classes
 from tessera.llm.vectors import near_duplicate_vectors
@@ -63,6 +63,19 @@ def test_vector_links_equal_all_pairs(spark):
     assert got == want | {100 + i: (0, 100 + i, True) for i in range(len(odd))}
 
 
+def test_lone_pairs_meet_in_deep_trees():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 64)) / 8
+    x[:, 0] += 1.5  # a direction common to all; twelve trees bring 95% of these pairs together
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = vectors.neighbours(x, 0.901, seed=1)
+    met = set()
+    for tree in vectors.grow_forest(rng.permutation(np.concatenate([x, y])), 12, 0.9):
+        first, second = (set(zip(*map(np.ndarray.tolist, tree.leaves(side)), strict=True)) for side in (x, y))
+        met |= {row for row, _ in first & second}
+    assert len(met) >= 0.97 * len(x)
+
+
 def test_tokens_equal_the_tiktoken_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as f:
