@@ -50,9 +50,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, those with a null id too.
+
+    Texts that share an id are judged one by one.
+    """
     leaks = contaminated_passages(spark, docs.select("doc_id", "text"), read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text").alias("leak_text"))
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.col("text") == F.col("leak_text")), "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
