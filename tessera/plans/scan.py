@@ -387,13 +387,9 @@ def score_files(listing: DataFrame, folder: str, cut: float = 0.5) -> DataFrame:
 
 
 def score_directory(listing: DataFrame, folder: str, output_csv: str, cut: float = 0.5) -> DataFrame:
-    """Score a folder and write all rows to one CSV file (a single part).
-
-    Scoring runs in parallel; only the small result rows (name, probability,
-    prediction, status) meet in one task for the single output file.
-    """
+    """Score a folder and write all rows to a CSV folder; each task writes a part with a header."""
     scored = score_files(listing, folder, cut)
-    write_csv(scored.repartition(1), output_csv)
+    write_csv(scored, output_csv)
     return scored
 
 

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.imaging import DecodeError, decode_image
 from tessera.plans import scan
-from tessera.session import read_table
+from tessera.session import read_table, work_dir
+
+from .pngs import png_bytes
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +36,12 @@ def test_image_profile_counts_every_decodable_file(spark, sf001, decoded):
     got = scan.scan_image_profile(spark, sf001).agg(F.sum("images"), F.min("min_value"), F.max("max_value")).first()
     assert got[0] == len(decoded)
     assert got[1] == min(i.min() for i in decoded.values()) and got[2] == max(i.max() for i in decoded.values())
+
+
+def test_scores_are_written_by_several_tasks(spark):
+    images = [(f"{scan.SCAN_FOLDER}{k}.png", bytearray(png_bytes(np.full((8, 8), k)))) for k in range(40)]
+    out = work_dir(spark, "test-scores")
+    scored = scan.score_directory(spark.createDataFrame(images, "path string, content binary"), scan.SCAN_FOLDER, f"{out}/scores")
+    written = spark.read.csv(f"{out}/scores", header=True, schema=scored.schema)
+    assert sorted(written.collect()) == sorted(scored.collect())
+    assert written.select(F.input_file_name()).distinct().count() > 1
