@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, hosts, language, quality, toxicity, warc
+from tessera.llm import bpe, hosts, language, pieces, quality, toxicity, warc
 from tessera.llm.contamination import contaminated_passages
 from tessera.llm.jaccard import near_duplicate_classes
 from tessera.llm.vectors import near_duplicate_vectors as vector_links
@@ -94,6 +94,15 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, described by number and digest, and the digest of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    coded = pieces.encode(spark, read_table(spark, data_dir, "documents"), model, keep=["doc_id"])
+    both = pieces.decode(spark, coded, model)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return both.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the place and length of each passage."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")

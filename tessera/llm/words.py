@@ -59,7 +59,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """(first row, rows) parts of a string array, each of about SLICE_BYTES or one long text."""
+    """(first row, rows) parts of an array of texts or lists, each of about SLICE_BYTES or one long row."""
     lengths = _lengths(texts)
     ends = np.cumsum(lengths)
     start = 0
@@ -73,7 +73,8 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 def _lengths(texts: pa.Array) -> np.ndarray:
     import pyarrow.compute as pc
 
-    return np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
+    found = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    return np.asarray(pc.fill_null(found, 0)).astype(np.int64)
 
 
 def hash_words(texts: pa.Array, breaks: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
