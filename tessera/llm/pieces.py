@@ -26,7 +26,9 @@ MARK = "▁"
 #: White space and the word after it.
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: Longer words are segmented one by one, with an agenda.
-SHORT = 64
+SHORT = 40
+#: So many words are segmented at a time, which keeps their arrays in a core's cache.
+TOGETHER = 2048
 
 
 class Pieces:
@@ -96,45 +98,59 @@ class WordTable:
                     pairs[int(a) << 32 | int(b)] = merged
         self.keys = np.array(sorted(pairs), dtype=np.int64)
         self.merged = np.array([pairs[k] for k in self.keys.tolist()], dtype=np.int64)
-        self.cost = np.array([pieces.found[part][0] for part in self.parts])
+        self.cost, self.id = np.array(list(pieces.found.values())).T
+        self.id = self.id.astype(np.int32)
 
-    def _lookup(self, part: np.ndarray, word: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What the parts at ``at`` and the ones after them merge to, and at what cost; infinite if they do not."""
-        after = np.minimum(at + 1, len(part) - 1)
-        key = part[at] << 32 | part[after]
+    def _merge(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the parts ``a`` merge to with the parts ``b`` after them (-1: none), and at what cost; infinite if they do not."""
+        key = a << 32 | b
         place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        fits = (self.keys[place] == key) & (after > at) & (word[after] == word[at])
         merged = self.merged[place]
-        return merged, np.where(fits, self.cost[merged], np.inf)
+        return merged, np.where(self.keys[place] == key, self.cost[merged], np.inf)
 
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The parts of all words, one word after the other, and the number of each word's parts.
+
+        Every word has a row of parts with at least one free place (-1) at its end.
+        """
+        lengths = np.array([len(w) for w in words])
+        width = lengths.max() + 1
+        part = np.full((len(words), width), -1)
+        part[np.arange(width) < lengths[:, None]] = self.character[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
+        merged, cost = self._merge(part[:, :-1].ravel(), part[:, 1:].ravel())
+        merged, cost = merged.reshape(-1, width - 1), cost.reshape(-1, width - 1)
+        after = np.tile(np.arange(1, width + 1), (len(words), 1))
+        before = after - 2
+        row = np.arange(len(words))
+        while True:
+            at = cost[row].argmin(axis=1)
+            open_ = np.isfinite(cost[row, at])
+            if not open_.any():
+                break
+            row, at = row[open_], at[open_]
+            gone = after[row, at]
+            end = after[row, gone]
+            part[row, at] = merged[row, at]
+            part[row, gone] = -1
+            cost[row, gone] = np.inf
+            after[row, at], before[row, end] = end, at
+            merged[row, at], cost[row, at] = self._merge(part[row, at], part[row, end])
+            first = before[row, at]
+            inner = first >= 0
+            r, first, at = row[inner], first[inner], at[inner]
+            merged[r, first], cost[r, first] = self._merge(part[r, first], part[r, at])
+        return part[part >= 0], (part >= 0).sum(axis=1)
+
+    def ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, one word after the other, and the number of each word's ids."""
-        part = self.character[np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)]
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        merged, cost = self._lookup(part, word, np.arange(len(part)))
-        done = []
-        while len(part):
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            size = np.diff(first, append=len(word))
-            best = np.repeat(np.minimum.reduceat(cost, first), size)
-            ended = np.isinf(best)
-            done.append((word[ended], part[ended]))
-            at = np.flatnonzero((cost == best) & ~ended)
-            at = at[np.diff(word[at], prepend=-1) != 0]
-            part[at] = merged[at]
-            left = ~ended
-            left[at + 1] = False
-            place = (np.cumsum(left) - 1)[at]
-            part, word, merged, cost = part[left], word[left], merged[left], cost[left]
-            changed = np.concatenate([place, place[place > 0] - 1])
-            merged[changed], cost[changed] = self._lookup(part, word, changed)
-        word, part = (np.concatenate([d[k] for d in done] or [np.zeros(0, np.int64)]) for k in (0, 1))
-        order = np.argsort(word, kind="stable")
-        codes, used = pd.factorize(part[order])
-        ids = [self.pieces.ids(self.parts[k] if k < len(self.parts) else chr(k - len(self.parts))) for k in used.tolist()]
-        flat, counts = _joined(ids)
-        found, _ = spliced(flat, (np.cumsum(counts) - counts)[codes], counts[codes])
-        return found, np.bincount(word[order], weights=counts[codes], minlength=len(words)).astype(np.int64)
+        found = [self.segment(words[k : k + TOGETHER]) for k in range(0, len(words), TOGETHER)]
+        part, count = (np.concatenate([f[k] for f in found] or [np.zeros(0, np.int64)]) for k in (0, 1))
+        if (part < len(self.parts)).all():
+            return self.id[part], count
+        codes, used = pd.factorize(part)
+        flat, size = _joined([self.pieces.ids(self.parts[k] if k < len(self.parts) else chr(k - len(self.parts))) for k in used.tolist()])
+        ids, begins = spliced(flat, (np.cumsum(size) - size)[codes], size[codes])
+        return ids, np.diff(begins[np.concatenate([[0], np.cumsum(count)])])
 
 
 def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -151,13 +167,13 @@ def _encoder(pieces: Pieces):
                 words += WORD.findall(MARK + text.replace(" ", MARK))
             ends.append(len(words))
         place, words = pd.factorize(np.array(words, dtype=object))
-        long = np.array([len(w) > SHORT for w in words], dtype=bool)
-        parts = table.segment(words[~long].tolist()), _joined([pieces.segment(w) for w in words[long]])
+        # The table has the words by length, so that those segmented together are alike.
+        lengths = np.array([len(w) for w in words], dtype=np.int64)
+        order = np.argsort(lengths, kind="stable")
+        words, short = words[order].tolist(), int((lengths <= SHORT).sum())
+        parts = table.ids(words[:short]), _joined([pieces.segment(w) for w in words[short:]])
         flat, counts = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
-        # Short words come first in the table, long ones after them.
-        row = np.empty(len(words), dtype=np.int64)
-        row[np.concatenate([np.flatnonzero(~long), np.flatnonzero(long)])] = np.arange(len(words))
-        row = row[place]
+        row = np.argsort(order)[place]
         ids, begins = spliced(flat, (np.cumsum(counts) - counts)[row], counts[row])
         return [pa.ListArray.from_arrays(pa.array(begins[ends], pa.int32()), pa.array(ids, pa.int32()))]
 

@@ -13,7 +13,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import saved
@@ -24,13 +24,19 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 GROUPS = ("aeiou", "lmnr", "dst")
 #: About so many words are in a block at most.
 BLOCK_WORDS = 2000
+#: Pairs are compared letter by letter in parts of so many.
+VERIFIED = 100_000
 #: Letters are counted in this many columns, by code point; sharing one only lets more pairs pass.
 COLUMNS = 96
 
 
-def word_counts(docs: DataFrame, text: str = "text", letters: str = "A-Za-zÀ-ÿ", min_length: int = 6, min_count: int = 5) -> DataFrame:
-    """``word`` and ``n``, its occurrences: the runs of ``letters`` in all texts, A-Z lower-cased, that are long and common enough."""
-    runs = F.regexp_extract_all(F.translate(F.col(text).cast("string"), CAPITALS, CAPITALS.lower()), F.lit(f"[{letters}]+"), F.lit(0))
+def letter_runs(text: str = "text", letters: str = "A-Za-zÀ-ÿ") -> Column:
+    """The maximal runs of ``letters`` in a text, A-Z lower-cased; null for a null text."""
+    return F.regexp_extract_all(F.translate(F.col(text).cast("string"), CAPITALS, CAPITALS.lower()), F.lit(f"[{letters}]+"), F.lit(0))
+
+
+def word_counts(docs: DataFrame, runs: Column, min_length: int = 6, min_count: int = 5) -> DataFrame:
+    """``word`` and ``n``, its occurrences in the arrays ``runs`` of all documents, for words that are long and common enough."""
     words = docs.select(F.explode(runs).alias("word")).filter(F.length("word") >= min_length)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_count)
 
@@ -52,19 +58,31 @@ def letter_counts(words: list[str]) -> np.ndarray:
     return np.bincount(rows * COLUMNS + letters, minlength=len(words) * COLUMNS).reshape(-1, COLUMNS).astype(np.float32)
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    """True if one inserted, deleted or replaced letter makes ``b`` of ``a``."""
-    if len(a) > len(b):
-        a, b = b, a
-    at = next((k for k, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a != b and (a[at:] == b[at + 1 :] if len(a) < len(b) else len(a) == len(b) and a[at + 1 :] == b[at + 1 :])
+def _spelled(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' lengths, and their letters as rows of ``width`` places, from the left and from the right."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
+    lengths, place = np.array([len(w) for w in words]), np.arange(width)
+    left, right = np.zeros((2, len(words), width), dtype=np.uint32)
+    left[place < lengths[:, None]] = right[place >= width - lengths[:, None]] = letters
+    return lengths, left, right[:, ::-1]
 
 
-def near_pairs(a: list[str], b: list[str]) -> list[tuple[int, int]]:
-    """Places of the words of two blocks that are one edit apart."""
+def near_pairs(a: list[str], b: list[str]) -> np.ndarray:
+    """Places (i, j) of the words of two blocks that are one edit apart."""
     x, y = letter_counts(a), letter_counts(b)
-    squared = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * (x @ y.T)
-    return [(i, j) for i, j in np.argwhere(squared < 2.5).tolist() if one_edit_apart(a[i], b[j])]
+    squared = x @ (-2 * y.T)
+    squared += (x * x).sum(axis=1)[:, None]
+    squared += (y * y).sum(axis=1)
+    pairs = np.argwhere(squared < 2.5)
+    width = max(map(len, a + b)) + 1
+    (size, left, right), (size_b, left_b, right_b) = _spelled(a, width), _spelled(b, width)
+    near = [np.zeros((0, 2), dtype=np.int64)]
+    for some in np.array_split(pairs, len(pairs) // VERIFIED + 1):
+        i, j = some.T
+        # Two different words are one edit apart if what they share at both ends leaves one letter of the longer.
+        shared = (left[i] != left_b[j]).argmax(axis=1) + (right[i] != right_b[j]).argmax(axis=1)
+        near.append(some[shared >= np.maximum(size[i], size_b[j]) - 1])
+    return np.concatenate(near)
 
 
 def _compare(batches):
@@ -73,8 +91,7 @@ def _compare(batches):
         for row in batch.to_pylist():
             a, b = row["words"], row["others"]
             pairs = near_pairs([w["word"] for w in a], [w["word"] for w in b])
-            if row["same"]:
-                pairs = [(i, j) for i, j in pairs if i < j]
+            pairs = (pairs[pairs[:, 0] < pairs[:, 1]] if row["same"] else pairs).tolist()
             both = [(a[i], b[j]) for i, j in pairs] + [(b[j], a[i]) for i, j in pairs]
             columns = [[w["word"] for w, _ in both], [v["word"] for _, v in both], [v["n"] for _, v in both]]
             yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.int64())], names=["word", "near", "near_n"])

@@ -42,6 +42,7 @@ def _one_edit(a, b):
 
 def test_spelling_variants_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(spelling, "BLOCK_WORDS", 5)
+    monkeypatch.setattr(spelling, "VERIFIED", 3)
     rng = random.Random(2)
     counts = {"planet": 700, "plant": 50, "plaet": 140, "plaét": 6, "plat": 7, "zzzzzz": 9}
     while len(counts) < 150:
@@ -67,8 +68,8 @@ def test_spelling_variants_equal_all_pairs(spark, monkeypatch):
 
 def test_words_are_counted_in_whole_texts(spark):
     docs = spark.createDataFrame([("Garden, gardEn\ngarden2garden ÀGARDEN",), ("garden-short",), (None,), ("",)], "text string")
-    assert {tuple(r) for r in spelling.word_counts(docs, min_count=1).collect()} == {("garden", 5), ("Àgarden", 1)}
-    assert spelling.spelling_variants(spark, spelling.word_counts(docs.filter("text is null"))).collect() == []
+    assert {tuple(r) for r in spelling.word_counts(docs, spelling.letter_runs(), min_count=1).collect()} == {("garden", 5), ("Àgarden", 1)}
+    assert spelling.spelling_variants(spark, spelling.word_counts(docs.filter("text is null"), spelling.letter_runs())).collect() == []
 
 
 def _brute_repair(rows):
