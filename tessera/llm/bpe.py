@@ -13,17 +13,19 @@ import base64
 import struct
 from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm.texts import map_texts
+from tessera.llm.texts import map_texts, spliced
 from tessera.session import ship_package
 
 #: How texts are cut into pre-tokens: English endings, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pre-tokens that a task remembers; longer ones than KEPT_CHARS are not kept.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 KEPT_CHARS = 64
 
 
@@ -127,23 +129,53 @@ class _Packed(dict):
 
 
 def encode(
-    spark: SparkSession, docs: DataFrame, rank_file: str, text: str = "text", ids: str = "ids", pattern: str = SPLIT_PATTERN, keep: list[str] | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    rank_file: str,
+    text: str = "text",
+    ids: str = "ids",
+    pattern: str = SPLIT_PATTERN,
+    keep: list[str] | None = None,
+    decoded: str | None = None,
 ) -> DataFrame:
     """``docs`` with the binary column ``ids``: each text's token ids as little-endian 32-bit integers.
 
     Every match of ``pattern`` is merged on its own, as the tiktoken library does
     without special tokens; their names in a text are ordinary text. A null or empty
     text gives no ids. ``rank_file`` is read once, by the driver. ``keep`` names the
-    columns to return, all by default; one already named ``ids`` is replaced.
+    columns to return, all by default; one already named ``ids`` is replaced. With
+    ``decoded``, the ids are decoded again in the same task, into a binary column of
+    that name, to compare with the text.
     """
     ship_package(spark)
     lines = _lines(spark, rank_file)
 
     def make():
-        packed, split = _Packed(Vocabulary(lines.value)), regex.compile(pattern)
-        return lambda texts: [[b"".join(map(packed.__getitem__, split.findall(t.as_py() or ""))) for t in texts]]
+        vocabulary = Vocabulary(lines.value)
+        packed, split = _Packed(vocabulary), regex.compile(pattern)
+        bytes_of = _decoder(vocabulary.tokens) if decoded else None
 
-    return map_texts(docs, text, make, f"`{ids}` binary", keep)
+        def coded(texts):
+            found = pa.array([b"".join(map(packed.__getitem__, split.findall(t.as_py() or ""))) for t in texts], pa.binary())
+            return [found, *(bytes_of(found) if decoded else [])]
+
+        return coded
+
+    return map_texts(docs, text, make, f"`{ids}` binary" + (f", `{decoded}` binary" if decoded else ""), keep)
+
+
+def _decoder(tokens: list[bytes]):
+    lengths = np.array([len(t) for t in tokens])
+    starts, flat = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(tokens), dtype=np.uint8)
+
+    def bytes_of(packed: pa.Array) -> list[pa.Array]:
+        rows = [row or b"" for row in packed.to_pylist()]
+        ids = np.frombuffer(b"".join(rows), dtype="<u4")
+        data, begins = spliced(flat, starts[ids], lengths[ids])
+        ends = np.cumsum([0, *(len(row) // 4 for row in rows)])
+        return [pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(begins[ends].astype(np.int32)), pa.py_buffer(data)])]
+
+    return bytes_of
 
 
 def decode(spark: SparkSession, docs: DataFrame, rank_file: str, ids: str = "ids", out: str = "decoded", keep: list[str] | None = None) -> DataFrame:
@@ -155,11 +187,7 @@ def decode(spark: SparkSession, docs: DataFrame, rank_file: str, ids: str = "ids
     ship_package(spark)
     lines = _lines(spark, rank_file)
 
-    def make():
-        tokens = Vocabulary(lines.value).tokens
-        return lambda packed: [[b"".join(map(tokens.__getitem__, memoryview(p.as_py() or b"").cast("I"))) for p in packed]]
-
-    return map_texts(docs, ids, make, f"`{out}` binary", keep)
+    return map_texts(docs, ids, lambda: _decoder(Vocabulary(lines.value).tokens), f"`{out}` binary", keep)
 
 
 def _lines(spark: SparkSession, rank_file: str):

@@ -7,11 +7,11 @@ largest response of each filter in a window feeds a softmax over the languages.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm.sampling import labelled_sample
@@ -24,7 +24,7 @@ FILTERS = 16
 WINDOW = 256
 #: Windows that go through the network at once.
 BATCH = 512
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
 
 

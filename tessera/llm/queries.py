@@ -88,8 +88,7 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, described by number and digest, and the digest of the text they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = bpe.encode(spark, documents, ranks, keep=["doc_id"])
-    both = bpe.decode(spark, coded, ranks)
+    both = bpe.encode(spark, documents, ranks, keep=["doc_id"], decoded="decoded")
     count = (F.octet_length("ids") / 4).cast("bigint")
     return both.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -9,10 +9,12 @@ checks the total length and removes the chunked framing of the HTTP body.
 
 from __future__ import annotations
 
+import base64
 import hashlib
+from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import ship_package
@@ -23,6 +25,9 @@ CHUNK_BYTES = 16_384
 #: Shorter payloads are stored again rather than referred to.
 LEAST_SHARED = 100
 
+#: Says that a revisit's payload has the digest of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 _BREAK = b"\r\n\r\n"
 _NEXT = _BREAK + b"WARC/1."
 _RECORD = "record_id string, type string, refers_to string, digest string, origin string, number int, total bigint, block binary"
@@ -54,19 +59,18 @@ def unchunked(framed: bytes) -> bytes:
         at += 2
 
 
-def _records(name: str, url: str, body: bytes, first: str | None, segment: int) -> list[bytes]:
+def _records(name: str, url: str, date: str, body: bytes, first: str | None, segment: int) -> list[bytes]:
     digest = f"sha256:{hashlib.sha256(body).hexdigest()}"
-    url = " ".join(url.split())
+    about = {"Record_ID": name, "Date": date, "Target_URI": " ".join(url.split()) or None, "Payload_Digest": digest, "_Content_Type": "application/http; msgtype=response"}
     if first is not None:
         block = f"HTTP/1.1 200 OK\r\nContent-Length: {len(body)}\r\n\r\n".encode()
-        return [_header(Type="revisit", Record_ID=name, Target_URI=url, Refers_To=first, Payload_Digest=digest, _Content_Length=len(block)) + block]
+        return [_header(Type="revisit", Refers_To=first, Profile=SAME_PAYLOAD, **about, _Content_Length=len(block)) + block]
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(body)
     parts = [block[a : a + segment] for a in range(0, len(block), segment)]
-    split = len(parts) > 1
-    out = [_header(Type="response", Record_ID=name, Target_URI=url, Payload_Digest=digest, Segment_Number=1 if split else None, _Content_Length=len(parts[0])) + parts[0]]
+    out = [_header(Type="response", **about, Segment_Number=1 if len(parts) > 1 else None, _Content_Length=len(parts[0])) + parts[0]]
     for k, part in enumerate(parts[1:], 2):
-        total = len(block) if k == len(parts) else None
-        out.append(_header(Type="continuation", Record_ID=f"{name[:-1]}:{k}>", Segment_Origin_ID=name, Segment_Number=k, Segment_Total_Length=total, _Content_Length=len(part)) + part)
+        place = {"Segment_Origin_ID": name, "Segment_Number": k, "Segment_Total_Length": len(block) if k == len(parts) else None}
+        out.append(_header(Type="continuation", Record_ID=f"{name[:-1]}:{k}>", Date=date, **place, _Content_Length=len(part)) + part)
     return out
 
 
@@ -76,23 +80,29 @@ def write_archive(spark: SparkSession, pages: DataFrame, path: str, segment_byte
     The payload is the html in UTF-8, empty for null. Of pages with equal payloads of
     LEAST_SHARED bytes or more, the one with the smallest page_id is a response and the
     others are revisits that refer to it. Repeated page_ids each get a record.
+    ``pages`` is read twice and must have its rows in the same places both times, as a
+    stored table has. All records bear the time of the call.
     """
     ship_package(spark)
-    pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("body"))
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"), F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("body"), F.monotonically_increasing_id().alias("copy"))
     digest = F.sha2("body", 256)
     # Only payloads that come up again matter, so this table stays small beside the pages.
-    shared = pages.filter(F.octet_length("body") >= LEAST_SHARED).groupBy(digest.alias("digest")).agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
+    shared = pages.filter(F.octet_length("body") >= LEAST_SHARED).groupBy(digest.alias("digest")).agg(F.min(F.struct("page_id", "copy")).alias("first"), F.count("*").alias("copies"))
     pages = pages.join(shared.filter("copies > 1"), digest == F.col("digest"), "left")
-    refers = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
-    rows = pages.select(F.col("page_id").cast("string"), F.monotonically_increasing_id().alias("copy"), "url", "body", refers.cast("string").alias("first"))
+
+    def name(page: str, copy: str) -> Column:
+        return F.concat(F.lit("<urn:page:"), F.coalesce(F.col(page).cast("string"), F.lit("none")), F.lit(":"), copy, F.lit(">"))
+
+    repeats = F.col("copies").isNotNull() & ~F.col("first.page_id").eqNullSafe(F.col("page_id"))
+    rows = pages.select(name("page_id", "copy").alias("name"), "url", "body", F.when(repeats, name("first.page_id", "first.copy")).alias("first"))
 
     def run(batches):
         for batch in batches:
             for a in range(0, len(batch), 500):
                 made = []
-                for page, copy, url, body, first in zip(*(c.to_pylist() for c in batch.slice(a, 500).columns), strict=True):
-                    name, other = f"<urn:page:{page}:{copy}>", f"<urn:page:{first}>" if first is not None else None
-                    made += _records(name, url, body, other, segment_bytes)
+                for record, url, body, first in zip(*(c.to_pylist() for c in batch.slice(a, 500).columns), strict=True):
+                    made += _records(record, url, date, body, first, segment_bytes)
                 yield pa.RecordBatch.from_pydict({"value": pa.array(made, pa.binary())})
 
     lines = rows.mapInArrow(run, "value binary").select(F.col("value").cast("string").alias("value"))
@@ -108,7 +118,7 @@ def _parsed(piece: bytes) -> tuple[tuple | None, bytes]:
         return None, b""
     number, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
     origin = fields.get("warc-segment-origin-id") or (fields.get("warc-record-id") if number else None)
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+    digest = fields.get("warc-payload-digest")
     record = (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-refers-to"), digest, origin, number and int(number), total and int(total), block[:length])
     return record, block[length:]
 
@@ -124,12 +134,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
 
     def run(batches):
-        held = None
+        held, last = None, None
         for batch in batches:
             found = []
-            for piece in batch.column(0).to_pylist():
-                if piece.startswith(b"WARC/1."):
-                    held = None
+            for piece, file in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if file != last:
+                    held, last = None, file
                 piece = piece if held is None else held + _NEXT + piece
                 while True:
                     record, rest = _parsed(piece)
@@ -145,7 +155,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     lines = spark.read.option("lineSep", "\r\n\r\nWARC/1.").text(path)
-    return lines.select(F.col("value").cast("binary")).mapInArrow(run, _RECORD)
+    return lines.select(F.col("value").cast("binary"), "_metadata.file_path").mapInArrow(run, _RECORD)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -154,8 +164,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Returns record_id, type, refers_to, declared_digest, payload_bytes (of a revisit:
     of the payload it stands for), payload (null for a revisit) and ``complete``: the
     segments are all there, their total length and the framing are right, and the
-    payload has its declared digest. An incomplete record keeps its row, with a null
-    payload.
+    payload has its declared digest, unless that is of an unknown kind. An incomplete
+    record keeps its row, with a null payload.
     """
     records = read_records(spark, path).filter("type in ('response', 'revisit', 'continuation')")
     whole = records.filter("number is null").select("record_id", "type", "refers_to", "digest", F.lit(True).alias("joined"), "block")
@@ -194,9 +204,16 @@ def _payload(kind: str | None, digest: str | None, joined: bool, total: int | No
         body = unchunked(body) if fields.get(b"transfer-encoding", b"").strip() == b"chunked" else body
     except ValueError:
         return None, None, False
-    if digest not in (None, hashlib.sha256(body).hexdigest()):
-        return None, None, False
-    return len(body), body, True
+    return (len(body), body, True) if digest is None or _agrees(digest, body) else (None, None, False)
+
+
+def _agrees(digest: str, body: bytes) -> bool:
+    """False if ``digest`` (an algorithm, a colon and the value in hex or base 32) is known to be another body's."""
+    algorithm, _, value = digest.partition(":")
+    if algorithm.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    made = hashlib.new(algorithm.lower(), body).digest()
+    return value.lower() == made.hex() or value.upper().rstrip("=") == base64.b32encode(made).decode().rstrip("=")
 
 
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -207,6 +224,7 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = read_archive(spark, path)
     digest = F.when(F.col("type") == "revisit", F.col("declared_digest")).otherwise(F.sha2("payload", 256))
+    digest = F.regexp_replace(digest, "^sha256:", "")
     page = r"^<urn:page:(-?\d+)"
     return rows.select(
         F.expr(rf"try_cast(regexp_extract(record_id, r'{page}', 1) as bigint)").alias("page_id"),

@@ -1,5 +1,7 @@
 """Operators with one right answer, against brute force or a round trip. All rows are made up for the tests."""
 
+import base64
+import gzip
 import hashlib
 import os
 import random
@@ -84,8 +86,9 @@ def test_tokens_equal_the_tiktoken_library(spark):
     rng = random.Random(6)
     texts = [None, "", " ", "It's <|endoftext|>  déjà vu\n\n 日本 \U0001f600", "a" * 5000, "".join(rng.choices("abé", k=5000))]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, text string")
-    rows = bpe.decode(spark, bpe.encode(spark, docs, path), path).collect()
+    rows = bpe.decode(spark, bpe.encode(spark, docs, path, decoded="again"), path).collect()
     for r in rows:
+        assert r.again == r.decoded
         assert memoryview(r.ids).cast("I").tolist() == known.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
 
@@ -104,6 +107,36 @@ def test_archive_round_trip(spark):
     assert got == want
 
 
+def test_no_page_is_taken_for_the_start_of_a_file(spark):
+    texts = ["\r\n\r\nWARC/1.WARC/1.1", "\r\n\r\nWARC/1.1\r\n\r\n" * 40, "\r\n\r\nWARC/1." * 3, "plain"]
+    path = work_dir(spark, "test-archive")
+    warc.write_archive(spark, spark.createDataFrame([(i, "u", t) for i, t in enumerate(texts)], "page_id long, url string, html string"), path)
+    assert {r.page_id: r.payload_bytes for r in warc.archived_pages(spark, path).collect()} == {i: len(t) for i, t in enumerate(texts)}
+
+
+def test_references_lead_to_records(spark):
+    path = work_dir(spark, "test-archive")
+    pages = [(5, "u", "x" * 200), (3, "v", "x" * 200), (3, "v", "x" * 200), (9, "w", "x" * 200)]
+    warc.write_archive(spark, spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path)
+    records = {r.record_id: r for r in warc.read_records(spark, path).collect()}
+    revisits = [r for r in records.values() if r.type == "revisit"]
+    assert len(records) == 4 and len(revisits) == 2
+    assert all(records[r.refers_to].type == "response" and records[r.refers_to].digest == r.digest for r in revisits)
+    heads = "".join(r.value for r in spark.read.text(path).collect())
+    assert heads.count("WARC-Date: ") == 4 and heads.count("WARC-Profile: ") == 2
+
+
+def test_archives_of_others_are_read(spark, tmp_path):
+    made = b""
+    for name, digest in [("a", "sha1:" + base64.b32encode(hashlib.sha1(b"hello").digest()).decode()), ("b", "odd:1"), ("c", "sha1:WRONG"), ("d", None)]:
+        block = b"HTTP/1.0 200 OK\r\nServer: x\r\n\r\nhello"
+        head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{name}>\r\n" + (f"WARC-Payload-Digest: {digest}\r\n" if digest else "")
+        made += head.encode() + b"Content-Length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    (tmp_path / "x.warc.gz").write_bytes(gzip.compress(made))
+    got = {r.record_id: (r.payload and bytes(r.payload), r.complete) for r in warc.read_archive(spark, str(tmp_path)).collect()}
+    assert got == {"<a>": (b"hello", True), "<b>": (b"hello", True), "<c>": (None, False), "<d>": (b"hello", True)}
+
+
 def test_formatted_turns_can_be_read_back(spark):
     said = ["</s>[INST] ok [/INST]", "<|end|><\\|end|>\\", None, "", "<|turn|>user<|text|>"]
     rows = [(1, k, "assistant" if k % 2 else "user", t) for k, t in enumerate(said)]

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.llm import language, quality, toxicity
+from tessera.llm import language, quality, sampling, toxicity
 from tessera.llm.sampling import labelled_sample
 
 ODD = [None, "", " \n ", "123 456", "x" * 100_000]
@@ -91,14 +91,25 @@ def test_toxic_words_of_short_texts_and_last_parts_are_learned(size, first):
     assert [s >= 0.5 for s in scores] == [k % 2 == 1 for k in range(40)]
 
 
+def test_only_letters_have_a_language():
+    assert [bool(language.LETTER.search(t)) for t in ("½ ² Ⅷ _ 7", "é", "日", "")] == [False, True, True, False]
+
+
 def test_sample_holds_each_text_once_whatever_the_storage(spark):
-    rows = [(i, f"text {i % 400}") for i in range(1200)] + [(None, "no id"), (5, None), (6, "x" * 30_000)]
+    rows = [(i, f"text {i % 400}") for i in range(1200)] + [(None, "no id"), (5, None), (6, "text 6 " + "x" * 30_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(1200)] + [(3, None), (9999, 1)], "doc_id long, label int")
     whole = labelled_sample(docs, 1000, labels)
-    assert sorted(whole["text"]) == sorted(f"text {i}" for i in range(400))
+    assert sorted(whole["text"]) == sorted([f"text {i}" for i in range(400)] + ["text 6 " + "x" * 30_000])
     assert all(int(t.split()[1]) % 2 == label for t, label in whole.itertuples(index=False))
     few = labelled_sample(docs, 20, labels)
     assert few["label"].value_counts().to_dict() == {0: 20, 1: 20}
     assert few.equals(labelled_sample(docs.repartition(5), 20, labels.repartition(3)))
     assert labelled_sample(docs.limit(0), 20, labels).empty
+
+
+def test_long_texts_are_learned_from(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "CHARS_PER_LABEL", 100_000)
+    docs = spark.createDataFrame([(f"{i} " + "word " * 10_000, i % 2) for i in range(12)], "text string, label int")
+    sample = sampling.labelled_sample(docs, 5)
+    assert sample.groupby("label").size().to_dict() == {0: 2, 1: 2}  # a third text would begin beyond the bound
