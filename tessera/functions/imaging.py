@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -156,6 +157,28 @@ def resize_bilinear(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     return x[:, :, c0] * (1.0 - fc)[None, None, :] + x[:, :, c1] * fc[None, None, :]
 
 
+@lru_cache(maxsize=256)
+def antialias_weights(n_in: int, n_out: int) -> np.ndarray:
+    """Weights [n_out, n_in] of a resize that averages over all source pixels in reach.
+
+    An output pixel's centre is c = (d + 0.5) n_in / n_out and its reach f = max(n_in /
+    n_out, 1); the source pixel s weighs max(0, 1 - |s + 0.5 - c| / f), over the sum.
+    """
+    centre = (np.arange(n_out)[:, None] + 0.5) * n_in / n_out
+    weights = np.maximum(0.0, 1.0 - np.abs(np.arange(n_in) + 0.5 - centre) / max(n_in / n_out, 1.0))
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def resize_antialiased(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
+    """Resize [C, H, W] along rows and columns with antialiasing; float64 out."""
+    return antialias_weights(img.shape[1], out_h) @ img.astype(np.float64) @ antialias_weights(img.shape[2], out_w).T
+
+
+def luma(img: np.ndarray) -> np.ndarray:
+    """Unrounded grey [H, W]: grey images as they are, colour as 0.299 R + 0.587 G + 0.114 B."""
+    return img[0].astype(np.float64) if img.shape[0] == 1 else np.tensordot([0.299, 0.587, 0.114], img[:3].astype(np.float64), 1)
+
+
 def _source_grid(height: int, width: int, matrix: np.ndarray):
     j = np.arange(width, dtype=np.float64)
     i = np.arange(height, dtype=np.float64)

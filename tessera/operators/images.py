@@ -20,11 +20,14 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from ..functions import imaging
 from ..session import ship_package
+from .sums import vector_sum
 
 # Recorded normalisation constants of the scan model's inputs (mean, deviation).
 SCAN_PIXEL_MEAN = 0.51462
 SCAN_PIXEL_STD = 0.24967
 SCAN_SIZE = 224
+#: Sums of images are shuffled in parts of so many pixels.
+PART_PIXELS = 4096
 
 
 def _to_arrow_type(dt) -> pa.DataType:
@@ -270,6 +273,39 @@ def embed(
     return map_images(df, run, "embedding array<double>", keep, rows_per_batch=256, params=params)
 
 
+def average_images(df: DataFrame, groups: str, size: int = SCAN_SIZE) -> DataFrame:
+    """Mean grey image of each group, antialiased to size x size, from ``content`` and the array column ``groups``.
+
+    An image counts once in each of its groups. Every task adds up its own images, and the
+    sums are added up in parts of PART_PIXELS, so no task holds the images of others.
+    Returns ``group``, ``images`` and ``mean_image``; images that do not decode are left out.
+    """
+
+    def run(batches):
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for blob, names in zip(batch.column("content"), batch.column("groups").to_pylist(), strict=True):
+                try:
+                    grey = imaging.luma(imaging.decode_image(blob.as_py()))[None] / 255.0
+                except imaging.DecodeError:
+                    continue
+                pixels = np.append(imaging.resize_antialiased(grey, size, size).ravel(), 1.0)  # the last value counts images
+                for name in set(names or ()):
+                    sums[name] = sums[name] + pixels if name in sums else pixels
+        for name, values in sums.items():
+            parts = np.array_split(values[:-1], -(-size * size // PART_PIXELS))
+            yield pa.RecordBatch.from_pydict(
+                {"group": [name] * len(parts), "part": pa.array(range(len(parts)), pa.int32()), "values": [np.append(p, values[-1]) for p in parts]}
+            )
+
+    ship_package(df.sparkSession)
+    parts = spread(df.select("content", F.col(groups).alias("groups")), ["content"]).mapInArrow(run, "group string, part int, values array<double>")
+    parts = parts.groupBy("group", "part").agg(vector_sum("values").alias("values")).withColumn("images", F.element_at("values", -1))
+    means = F.transform(F.slice("values", 1, F.size("values") - 1), lambda v: v / F.col("images"))
+    rows = parts.select("group", "images", F.struct("part", means.alias("mean")).alias("piece")).groupBy("group", "images").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+    return rows.select("group", F.col("images").cast("bigint").alias("images"), F.flatten(F.col("pieces.mean")).alias("mean_image"))
+
+
 def score_brightness(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Stand-in scorer: logit 10 m - 5 from the mean RGB value m in [0, 1]; failures kept."""
 

@@ -1,162 +1,63 @@
-"""Fitting and batch scoring with MLlib, plus iterative fitting where an epoch loop is needed.
-
-Multiclass boosted trees: MLlib's GBT is binary and ``OneVsRest`` gives no
-probabilities, so one binary GBT is fitted per class (concurrently, from
-driver threads sharing the session) and their probabilities are normalised.
-Image classifiers are fitted epoch by epoch so each epoch can be scored,
-logged and early-stopped; every epoch is a handful of distributed jobs and
-only model-sized vectors reach the driver.
-"""
+"""Regression forests over tables with categories and missing numbers."""
 
 from __future__ import annotations
 
-import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Stands for a missing number, below all others.
 MISSING_NUMBER = -1.0e30
+#: Bins of a number at most; a category needs one for each of its values.
+BINS = 64
 
 
 @dataclass
-class BoostedParams:
-    """Boosted-tree settings: rounds, depth, learning rate, row subsampling, bins, leaf size."""
-
-    max_iter: int = 500
-    max_depth: int = 4
-    step_size: float = 0.06
-    subsampling_rate: float = 0.95
-    max_bins: int = 187
-    min_instances_per_node: int = 1
-    validation_tol: float = 0.0
-    seed: int = 127
-    parallelism: int = 8
-    checkpoint_interval: int = 10
-
-
-def prepare_features(df: DataFrame, categorical, numeric, indexer: StringIndexerModel | None = None):
-    """Feature vector from categories (null read as 'nan', indexed) and numbers (null/NaN below all values).
-
-    Returns (frame with ``features``, fitted indexer). Fit the indexer on
-    training rows only and reuse it for scoring.
-    """
-    cats = {c: F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in categorical}
-    nums = {c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(MISSING_NUMBER)) for c in numeric}
-    d = df.withColumns({**cats, **nums})
-    idx_cols = [f"{c}__idx" for c in categorical]
-    if indexer is None:
-        indexer = StringIndexer(inputCols=list(categorical), outputCols=idx_cols, handleInvalid="keep", stringOrderType="alphabetAsc").fit(d)
-    d = indexer.transform(d)
-    d = VectorAssembler(inputCols=list(numeric) + idx_cols, outputCol="features", handleInvalid="keep").transform(d)
-    return d, indexer
-
-
-@dataclass
-class BoostedModel:
-    """One binary GBT per class, with the category encoder and feature names."""
+class Forest:
+    """A fitted regression forest with its category encoder."""
 
-    classes: list
-    models: list
     indexer: StringIndexerModel
-    categorical: list
-    numeric: list
-    label: str
-
-    @property
-    def feature_names(self) -> list:
-        return list(self.numeric) + list(self.categorical)
+    model: RandomForestRegressionModel
+    categorical: list[str]
+    numeric: list[str]
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
-        meta = {"classes": self.classes, "categorical": self.categorical, "numeric": self.numeric, "label": self.label}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
         self.indexer.write().overwrite().save(f"{path}/indexer")
-        for i, m in enumerate(self.models):
-            m.write().overwrite().save(f"{path}/class_{i}")
+        self.model.write().overwrite().save(f"{path}/forest")
 
     @classmethod
-    def load(cls, path: str) -> "BoostedModel":
-        spark = SparkSession.getActiveSession()
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        models = [GBTClassificationModel.load(f"{path}/class_{i}") for i in range(len(meta["classes"]))]
-        return cls(meta["classes"], models, StringIndexerModel.load(f"{path}/indexer"), meta["categorical"], meta["numeric"], meta["label"])
-
-
-def fit_boosted_classifier(train: DataFrame, valid: DataFrame, label: str, categorical, numeric, params: BoostedParams = BoostedParams()) -> BoostedModel:
-    """Multiclass boosted trees as one binary GBT per class.
-
-    Each class's GBT stops when its validation loss stops improving
-    (MLlib's ``validationIndicatorCol``) and keeps the trees up to its best
-    round. Classes are fitted concurrently from a thread pool.
-    """
-    classes = sorted(r[0] for r in train.select(label).distinct().collect())
-    tr, indexer = prepare_features(train, categorical, numeric)
-    va, _ = prepare_features(valid, categorical, numeric, indexer)
-    both = tr.withColumn("_is_valid", F.lit(False)).unionByName(va.withColumn("_is_valid", F.lit(True)))
-    both = both.select("features", label, "_is_valid").persist()
-    both.count()
-
-    def fit(c):
-        data = both.withColumn("_y", (F.col(label) == F.lit(c)).cast("double"))
-        gbt = GBTClassifier(
-            labelCol="_y",
-            featuresCol="features",
-            maxIter=params.max_iter,
-            maxDepth=params.max_depth,
-            stepSize=params.step_size,
-            subsamplingRate=params.subsampling_rate,
-            maxBins=params.max_bins,
-            minInstancesPerNode=params.min_instances_per_node,
-            validationIndicatorCol="_is_valid",
-            validationTol=params.validation_tol,
-            seed=params.seed,
-            checkpointInterval=params.checkpoint_interval,
-        )
-        return gbt.fit(data)
-
-    with ThreadPoolExecutor(max_workers=max(1, params.parallelism)) as pool:
-        models = list(pool.map(fit, classes))
-    both.unpersist()
-    return BoostedModel(classes, models, indexer, list(categorical), list(numeric), label)
-
-
-def predict_proba(model: BoostedModel, df: DataFrame, keep) -> DataFrame:
-    """Class probabilities (ascending class order, summing to 1) and the predicted class.
-
-    Each class model adds its positive-class probability; they are
-    normalised per row, and the prediction is the first class with the
-    highest probability.
-    """
-    d, _ = prepare_features(df, model.categorical, model.numeric, model.indexer)
-    d = d.select(*keep, "features")
-    cols = []
-    for i, m in enumerate(model.models):
-        m = m.copy()
-        m.setFeaturesCol("features").setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_y{i}")
-        d = m.transform(d).withColumn(f"_p{i}", vector_to_array(f"_p{i}")[1]).drop(f"_r{i}", f"_y{i}")
-        cols.append(F.col(f"_p{i}"))
-    raw = F.array(*cols)
-    total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
-    probs = F.transform(raw, lambda x: x / total)
-    names = F.array(*[F.lit(c) for c in model.classes])
-    out = d.withColumn("probabilities", probs)
-    best = F.array_position(F.col("probabilities"), F.array_max("probabilities"))
-    return out.withColumn("predicted", F.element_at(names, best.cast("int"))).select(*keep, "predicted", "probabilities")
-
-
-def feature_importance(model: BoostedModel) -> list:
-    """Mean importance over the class models, rescaled to sum to 100; (feature, value) pairs."""
-    import numpy as np
-
-    total = np.zeros(len(model.feature_names))
-    for m in model.models:
-        total += m.featureImportances.toArray()
-    total = total / max(len(model.models), 1)
-    s = total.sum()
-    scaled = total * (100.0 / s) if s > 0 else np.full(len(total), 100.0 / len(total))
-    return list(zip(model.feature_names, scaled.tolist()))
+    def load(cls, path: str, categorical, numeric) -> Forest:
+        return cls(StringIndexerModel.load(f"{path}/indexer"), RandomForestRegressionModel.load(f"{path}/forest"), list(categorical), list(numeric))
+
+    def features(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the vector ``features``; a missing category is the category 'nan', an unknown one has a bin of its own."""
+        return _assembled(self.indexer.transform(_plain(rows, self.categorical, self.numeric)), self.categorical, self.numeric)
+
+    def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
+        """``rows`` with the forecast as column ``name``; it is never null."""
+        read = rows.withColumn("_row", F.struct(*rows.columns))
+        return self.model.transform(self.features(read)).select("_row.*", F.col("prediction").alias(name))
+
+
+def _plain(rows: DataFrame, categorical, numeric) -> DataFrame:
+    numbers = {c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.lit(MISSING_NUMBER)) for c in numeric}
+    return rows.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("nan")) for c in categorical} | numbers)
+
+
+def _assembled(rows: DataFrame, categorical, numeric) -> DataFrame:
+    columns = [*numeric, *(f"{c}__idx" for c in categorical)]
+    return VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep").transform(rows)
+
+
+def fit_forest(rows: DataFrame, target: str, categorical, numeric, trees: int = 40, depth: int = 9, seed: int = 127) -> Forest:
+    """A regression forest for ``target``; all its trees grow together, one pass per level."""
+    categorical, numeric = list(categorical), list(numeric)
+    plain = _plain(rows, categorical, numeric)
+    names = [f"{c}__idx" for c in categorical]
+    indexer = StringIndexer(inputCols=categorical, outputCols=names, handleInvalid="keep", stringOrderType="alphabetAsc").fit(plain)
+    bins = max([BINS, *(len(labels) + 1 for labels in indexer.labelsArray)])
+    forest = RandomForestRegressor(labelCol=target, numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, featureSubsetStrategy="0.5")
+    return Forest(indexer, forest.fit(_assembled(indexer.transform(plain), categorical, numeric)), categorical, numeric)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -209,6 +210,53 @@ def _split_by_quota(df, key, label, quota_rows, counts, seed, purpose, rows_per_
     )
 
 
+def balanced_quotas(types: dict[tuple, int], share: float) -> dict[tuple, int]:
+    """How many groups of each type to take so that every class gets its share.
+
+    ``types`` counts groups by type, a group's rows per class. A type's share of its groups
+    is rarely whole. While more types than classes are left with a fraction, some can be
+    moved up and others down with all classes' totals unchanged until one becomes whole;
+    the last few are rounded. So a class misses its share by half the rows of at most as
+    many groups as there are classes.
+    """
+    names = sorted(types)
+    rows = np.array(names, dtype=float).T
+    wanted = np.array([types[t] * share for t in names])
+    taken = np.floor(wanted + 1e-9)
+    part = np.maximum(wanted - taken, 0.0)
+    part[part < 1e-9] = 0.0
+    while len(open_ := np.flatnonzero((part > 0) & (part < 1))[: len(rows) + 1]) > len(rows):
+        step = np.linalg.svd(rows[:, open_])[2][-1]  # rows[:, open_] @ step is zero
+        step = step if abs(step.max()) > 1e-12 else -step
+        room = np.where(step > 1e-12, (1 - part[open_]) / np.where(step > 1e-12, step, 1), np.inf)
+        room = np.minimum(room, np.where(step < -1e-12, part[open_] / np.where(step < -1e-12, -step, 1), np.inf))
+        part[open_] += room.min() * step
+        part[open_[room.argmin()]] = np.rint(part[open_[room.argmin()]])
+        part = np.where(part < 1e-9, 0.0, np.where(part > 1 - 1e-9, 1.0, part))
+    return {t: int(k) for t, k in zip(names, taken + np.rint(part), strict=True)}
+
+
+def grouped_split(
+    df: DataFrame, group: str, label: str, share: float = 0.2, seed: int = DEFAULT_SEED, purpose: str = "groups", names: tuple[str, str] = ("train", "valid")
+) -> DataFrame:
+    """Hold out whole groups so that every class gives up ``share`` of its rows.
+
+    With two classes, each is met within the rows of the largest group. Which groups of
+    the same make-up go where depends on the seed and the group's name alone. Only the
+    counts of groups by make-up reach the driver. Returns ``df`` with a ``split`` column.
+    """
+    labels = sorted(r[0] for r in df.select(label).distinct().collect())
+    columns = [f"_rows_{k}" for k in range(len(labels))]
+    groups = df.groupBy(group).agg(*(F.count_if(F.col(label) == v).alias(c) for v, c in zip(labels, columns, strict=True)))
+    types = {tuple(r[:-1]): r[-1] for r in groups.groupBy(columns).count().collect()}
+    quotas = df.sparkSession.createDataFrame(
+        [(*t, k) for t, k in (balanced_quotas(types, share) if types else {}).items()], ", ".join(f"{c} long" for c in [*columns, "quota"])
+    )
+    drawn = groups.withColumn("_u", seeded_uniform(seed, purpose, group))
+    held = take_lowest(drawn, "_u", quotas, columns, [group], max(types.values(), default=0), flag="_held")
+    return df.join(held.select(group, F.when(F.col("_held"), names[1]).otherwise(names[0]).alias("split")), group)
+
+
 def sample_n(
     df: DataFrame,
     key: Sequence[str],

@@ -299,6 +299,34 @@ def train_val_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return sampling.stratified_split(manifest, ["image_index"], "target", 0.2, seed, "train_valid")
 
 
+def split_by_patient(manifest: DataFrame, seed: int = SEED) -> DataFrame:
+    """Split manifest images into train, valid and test so that no patient is in two of them.
+
+    Patients with an image in the published test list are test patients. Of the others,
+    whole patients that hold a fifth of the images of each target go to ``valid``.
+    Returns image_index, patient, target and split.
+    """
+    images_ = manifest.groupBy("image_index", "target").agg(F.max((F.col("split") == "test").cast("int")).alias("listed"))
+    images_ = images_.withColumn("patient", F.substring_index("image_index", "_", 1))
+    tested = images_.filter("listed = 1").select("patient").distinct()
+    test = images_.join(tested, "patient", "left_semi").withColumn("split", F.lit("test"))
+    rest = sampling.grouped_split(images_.join(tested, "patient", "left_anti"), "patient", "target", 0.2, seed, "patients")
+    columns = ["image_index", "patient", "target", "split"]
+    return test.select(columns).union(rest.select(columns))
+
+
+def split_scans_by_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient-wise train, valid and test images, written as a table beside a report per split."""
+    out = work_dir(spark, "patient_split")
+    manifest = scan_manifest(spark, data_dir)
+    manifest.write.parquet(f"{out}/manifest")
+    split_by_patient(spark.read.parquet(f"{out}/manifest")).write.parquet(f"{out}/split")
+    split = spark.read.parquet(f"{out}/split")
+    report = split.groupBy("split").agg(F.count(F.lit(1)).alias("images"), F.count_distinct("patient").alias("patients"), F.avg("target").alias("positive_share"))
+    report.write.parquet(f"{out}/report")
+    return split
+
+
 def split_class_table(split: DataFrame, splits=("train", "valid"), targets=(0, 1)) -> DataFrame:
     """Rows per (split, target), zero counts included, with the training pos_weight."""
     spark = split.sparkSession
@@ -450,6 +478,14 @@ def scan_pixel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def average_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average image of each finding over all labelled scans, 224 x 224 and grey."""
+    manifest = scan_manifest(spark, data_dir).select("image_index", F.split("finding_label", r"\|", -1).alias("findings")).distinct()
+    files = _decodable_top_level(spark, data_dir).select(F.col("file_name").alias("image_index"), "content")
+    means = images.average_images(files.join(manifest, "image_index"), "findings")
+    return means.select(F.col("group").alias("finding"), "images", "mean_image")
+
+
 def materialize_features(manifest_names: DataFrame, files: DataFrame, cache_path: str, chunks: int = 8) -> int:
     """Append preprocessed images of names not yet in the cache; returns chunks written.
 

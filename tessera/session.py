@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, row_id: bool = Fal
     return df
 
 
+def content_mark(df: DataFrame) -> tuple:
+    """Row count and sum of row hashes: the same for the same rows, however they are stored."""
+    from pyspark.sql import functions as F
+
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first())
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job's written tables, under ``spark.checkpoint.dir``.
 

@@ -1,10 +1,11 @@
-"""Models: gradients against finite differences, boosted trees on a learnable table, the scan classifier's law."""
+"""Models: gradients against finite differences and the scan classifier's law."""
+
+import json
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tessera.operators import gradient, models
+from tessera.operators import gradient, images
 from tessera.plans import scan_model
 
 
@@ -31,6 +32,32 @@ def test_gradient_matches_finite_differences(kind, outputs):
     assert gb[0] == pytest.approx(num, rel=1e-5, abs=1e-6)
 
 
+@pytest.mark.parametrize("kind,outputs", [("softmax", 3), ("binary", 1)])
+def test_hidden_layer_gradient_matches_finite_differences(kind, outputs):
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(15, 4)), rng.integers(0, max(outputs, 2), size=15).astype(float)
+    draws = rng.integers(0, 2**62, 15)
+    head = gradient.HiddenHead.drawn(4, 6, outputs, kind, seed=1, dropout=0.3)
+    _, *grads = gradient.loss_and_gradient(head, x, y, 1.7, draws)
+    for name, grad in zip(head.trained, grads, strict=True):
+        array = getattr(head, name)
+        for at in list(np.ndindex(array.shape))[::5]:
+            losses = []
+            for step in (1e-6, -2e-6):
+                array[at] += step
+                losses.append(gradient.loss_and_gradient(head, x, y, 1.7, draws)[0])
+            array[at] += 1e-6
+            assert grad[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, rel=1e-4, abs=1e-5)
+
+
+def test_dropped_units_follow_the_row():
+    draws = np.arange(4000)
+    kept = gradient.kept_units(draws, 50, 0.2)
+    assert set(np.unique(kept)) == {0.0, 1.25} and abs((kept > 0).mean() - 0.8) < 0.01
+    assert (gradient.kept_units(draws[::-1], 50, 0.2)[::-1] == kept).all()
+    assert abs(np.corrcoef(kept[:, 0], kept[:, 1])[0, 1]) < 0.05 and abs(np.corrcoef(kept[:-1, 0], kept[1:, 0])[0, 1]) < 0.05
+
+
 def test_distributed_gradient_equals_local(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 3))
@@ -42,25 +69,6 @@ def test_distributed_gradient_equals_local(spark):
     assert n == 40 and loss == pytest.approx(l2) and np.allclose(gw, gw2) and np.allclose(gb, gb2)
 
 
-def test_boosted_trees_learn_and_score(spark):
-    rng = np.random.default_rng(2)
-    rows = []
-    for i in range(300):
-        a, b = float(rng.normal()), float(rng.normal())
-        cat = ["p", "q", None][i % 3]
-        label = "hi" if a + (0.5 if cat == "p" else 0.0) > 0.3 else ("mid" if b > 0 else "lo")
-        rows.append((f"r{i}", cat, a, b if i % 17 else float("nan"), label))
-    df = spark.createDataFrame(rows, "id string, cat string, a double, b double, y string")
-    train, valid = df.filter(F.col("id").rlike("[0-6]$")), df.filter(~F.col("id").rlike("[0-6]$"))
-    params = models.BoostedParams(max_iter=20, parallelism=3)
-    model = models.fit_boosted_classifier(train, valid, "y", ["cat"], ["a", "b"], params)
-    pred = models.predict_proba(model, valid, ["id", "y"]).collect()
-    assert all(abs(sum(r["probabilities"]) - 1) < 1e-9 and len(r["probabilities"]) == 3 for r in pred)
-    assert sum(r["predicted"] == r["y"] for r in pred) / len(pred) > 0.6
-    imp = dict(models.feature_importance(model))
-    assert sum(imp.values()) == pytest.approx(100) and set(imp) == {"a", "b", "cat"}
-
-
 def test_scan_classifier_law(spark, sf001):
     paths = scan_model.train_scan_model(spark, sf001)
     log = spark.read.parquet(paths["metrics"]).orderBy("epoch").collect()
@@ -90,3 +98,23 @@ def test_class_mean_head_is_nearest_centroid(spark):
     head = gradient.class_mean_head(df, "f", "y", 4)
     z = head.logits(np.array([[0.1, 0.3], [4.0, 4.0], [1.0, 8.0]]))
     assert z.argmax(axis=1).tolist() == [0, 1, 2]
+
+
+def test_heads_are_compared_and_the_better_one_is_saved(spark, sf001, tmp_path):
+    rows = {r["head"]: r for r in scan_model.compare_heads(spark, sf001, run_dir=str(tmp_path)).collect()}
+    assert set(rows) == {"linear", "hidden"} and sum(r["chosen"] for r in rows.values()) == 1
+    better = "hidden" if rows["hidden"]["valid_f1"] > rows["linear"]["valid_f1"] else "linear"
+    assert rows[better]["chosen"] and rows[better]["valid_auc"] >= 0.70
+    logs = spark.read.parquet(str(tmp_path / "log" / "metrics"))
+    for name, row in rows.items():
+        log = logs.filter(logs.run_id == name).orderBy("epoch").collect()
+        best = [e.epoch for e in log if e.is_best]
+        assert len(log) == row["epochs"] == min(best[0] + 4, 50) and log[best[0]].valid_f1 == row["valid_f1"] == max(e.valid_f1 for e in log)
+    saved = json.loads(spark.read.text(str(tmp_path / "model")).first()[0])
+    assert ("inner" in saved["head"]) == (better == "hidden") and saved["pixel_std"] > 0
+
+
+def test_epochs_shuffle_no_image_bytes(spark, sf001, tmp_path):
+    stored, _ = scan_model._inputs(spark, sf001, str(tmp_path))
+    plan = images.embed(stored, ["image_index", "target"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
