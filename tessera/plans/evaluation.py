@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import any_nan, argmax, softmax
+from ..functions.columns import any_nan, argmax, sigmoid, softmax
 from ..operators import metrics
 from ..session import read_table
 
@@ -300,3 +300,27 @@ SELECT run_id, rank, label, predicted, rows, share FROM (
   SELECT c.run_id, CAST(row_number() OVER (PARTITION BY c.run_id ORDER BY rows DESC, c.label, predicted) AS INTEGER) AS rank,
     c.label, predicted, rows, rows / label_rows AS share
   FROM conf c JOIN sup USING (run_id, label) WHERE c.label <> predicted) WHERE rank <= 5"""
+
+
+def suspect_labels(outputs: DataFrame, meta: DataFrame, least_runs: int = 3) -> DataFrame:
+    """Samples whose label most training runs contradict.
+
+    A run votes once per sample and label, by the mean probability of its repeats, so
+    padded batches add no weight. Only single logits that are numbers count.
+    """
+    z = F.get("logits", F.lit(0))
+    usable = outputs.filter((F.size("logits") == 1) & z.isNotNull() & ~F.isnan(z))
+    votes = usable.groupBy("sample_key", "label", "run_id").agg(F.avg(sigmoid(z)).alias("p"))
+    differs = (F.col("p") > 0.5).cast("int") != F.col("label")
+    judged = votes.groupBy("sample_key", "label").agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(differs).alias("against"), F.avg("p").alias("mean_probability")
+    )
+    first = meta.groupBy("image_index").agg(F.min(F.struct("row_no", "finding_labels")).alias("first"))
+    found = judged.filter((F.col("runs") >= least_runs) & (2 * F.col("against") > F.col("runs")))
+    named = found.join(first, F.col("sample_key") == F.col("image_index"), "left")
+    return named.select("sample_key", "label", "runs", "against", "mean_probability", F.col("first.finding_labels").alias("finding_labels"))
+
+
+def find_suspect_scan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scans whose label most runs contradict, with their findings, for a second look."""
+    return suspect_labels(read_table(spark, data_dir, "val_outputs"), read_table(spark, data_dir, "scan_meta"))
