@@ -47,7 +47,7 @@ def text_features(text: str | None) -> list[float]:
     return [
         float(np.log(len(words))), letters / len(words), len(set(words)) / len(words), len(set(lines)) / max(1, len(lines)),
         len(words) / max(1, len(lines)), capitals, digits, signs, punctuation, longest / len(words),
-    ]
+    ]
 
 
 @dataclass
