@@ -14,15 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 
+from .formats import DECODERS, DecodeError
+
 PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # PNG colour type -> samples per pixel: grey, RGB, palette, grey+alpha, RGBA.
 PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
 
-class DecodeError(ValueError):
-    """The bytes are not an image this decoder reads."""
-
-
 def _unfilter(raw: bytes, height: int, stride: int, bpp: int) -> np.ndarray:
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.int32)
@@ -112,15 +110,17 @@ def decode_png(data: bytes) -> np.ndarray:
 
 
 def decode_image(data: bytes) -> np.ndarray:
-    """Decode image bytes by their content, whatever the file's extension."""
+    """Decode PNG, BMP, TIFF or JPEG bytes by their content, whatever the file's extension."""
     if data is None or len(data) == 0:
         raise DecodeError("empty file")
+    data = bytes(data)
+    name, decode = next((found for start, found in DECODERS.items() if data.startswith(start)), ("PNG", decode_png))
     try:
-        return decode_png(bytes(data))
-    except (struct.error, ValueError, IndexError) as exc:
+        return decode(data)
+    except (struct.error, ValueError, LookupError, ArithmeticError, zlib.error) as exc:
         if isinstance(exc, DecodeError):
             raise
-        raise DecodeError(f"malformed PNG: {exc}") from None
+        raise DecodeError(f"malformed {name}: {exc}") from None
 
 
 def to_rgb(img: np.ndarray) -> np.ndarray:
