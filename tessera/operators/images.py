@@ -10,6 +10,7 @@ in generated code.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -167,6 +168,15 @@ def decode_facts(listing: DataFrame, keep: Sequence[str] = ("path",)) -> DataFra
     )
 
 
+def fingerprints(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """SHA-256 of each image's size and RGB pixels as ``picture``: equal for equal pictures in any lossless format."""
+
+    def digest(img):
+        return {"picture": hashlib.sha256(repr(img.shape[1:]).encode() + imaging.to_rgb(img).tobytes()).digest()}
+
+    return map_images(df, digest, "picture binary", keep, rows_per_batch=4096)
+
+
 def to_grey(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One grey channel per image: height, width and row-major 0-255 data."""
 

@@ -324,3 +324,49 @@ def suspect_labels(outputs: DataFrame, meta: DataFrame, least_runs: int = 3) ->
 def find_suspect_scan_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans whose label most runs contradict, with their findings, for a second look."""
     return suspect_labels(read_table(spark, data_dir, "val_outputs"), read_table(spark, data_dir, "scan_meta"))
+
+
+def subgroup_metrics(outputs: DataFrame, meta: DataFrame) -> DataFrame:
+    """Recall, specificity and AUC of single-logit outputs per run, by the patients' sex and by view position.
+
+    Samples without metadata are in the group 'unknown'. A share of no samples is null.
+    """
+    z = F.get("logits", F.lit(0))
+    usable = outputs.filter((F.size("logits") == 1) & z.isNotNull() & ~F.isnan(z)).select("run_id", "sample_key", "label", z.cast("double").alias("z"))
+    first = meta.groupBy("image_index").agg(F.min(F.struct("row_no", "patient_sex", "view_position")).alias("first"))
+    named = usable.join(first, F.col("sample_key") == F.col("image_index"), "left")
+
+    def group(attribute: str, column: str):
+        value = F.when(F.col("first").isNull(), F.lit("unknown")).otherwise(F.col(f"first.{column}"))
+        return F.struct("run_id", F.lit(attribute).alias("attribute"), value.alias("group_value"))
+
+    # A struct keeps groups whose value is null together in joins.
+    samples = named.select("label", "z", F.explode(F.array(group("sex", "patient_sex"), group("view", "view_position"))).alias("group"))
+    hit = sigmoid(F.col("z")) > 0.5
+    rates = samples.groupBy("group").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("label") == 1).alias("positives"),
+        F.avg(F.when(F.col("label") == 1, hit.cast("int"))).alias("recall"),
+        F.avg(F.when(F.col("label") == 0, (~hit).cast("int"))).alias("specificity"),
+    )
+    auc = metrics.roc_auc(samples, "label", "z", ["group"]).select("group", "auc")
+    return rates.join(auc, "group").select("group.*", "rows", "positives", "recall", "specificity", "auc")
+
+
+def scan_subgroup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each scan run's classifier works equally well for both sexes and both view positions."""
+    return subgroup_metrics(read_table(spark, data_dir, "val_outputs"), read_table(spark, data_dir, "scan_meta"))
+
+
+SCAN_SUBGROUP_METRICS_SQL = """
+WITH m AS (SELECT DISTINCT ON (image_index) * FROM scan_meta ORDER BY image_index, row_no),
+s AS (SELECT run_id, label, CAST(logits[1] AS DOUBLE) AS z, m.image_index IS NULL AS lost, patient_sex, view_position
+  FROM val_outputs LEFT JOIN m ON image_index = sample_key WHERE len(logits) = 1 AND NOT isnan(logits[1])),
+g AS (SELECT run_id, 'sex' AS attribute, CASE WHEN lost THEN 'unknown' ELSE patient_sex END AS group_value, label, z FROM s
+  UNION ALL SELECT run_id, 'view', CASE WHEN lost THEN 'unknown' ELSE view_position END, label, z FROM s),
+r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_id, attribute, group_value, z) - 1) / 2 AS place
+  FROM g WINDOW w AS (PARTITION BY run_id, attribute, group_value ORDER BY z))
+SELECT run_id, attribute, group_value, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS positives,
+  avg(CAST(z > 0 AS INTEGER)) FILTER (WHERE label = 1) AS recall, avg(CAST(z <= 0 AS INTEGER)) FILTER (WHERE label = 0) AS specificity,
+  (sum(place) FILTER (WHERE label = 1) - positives * (positives + 1) / 2) / nullif(positives * (rows - positives), 0) AS auc
+FROM r GROUP BY run_id, attribute, group_value"""

@@ -7,13 +7,14 @@ export and the two split lists arrive as tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import seeded_uniform, sigmoid, strip_whitespace, threshold
 from ..operators import dataset, images, sampling
 from ..session import read_table, read_wide_arrays, work_dir
-from ..sources.files import KEEP_SPACES, write_csv
+from ..sources.files import KEEP_SPACES, append_parts, write_csv
 
 SEED = sampling.DEFAULT_SEED
 #: The scan folder that the listing describes; files in folders below it are not top-level.
@@ -486,35 +487,71 @@ def average_scan_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return means.select(F.col("group").alias("finding"), "images", "mean_image")
 
 
-def materialize_features(manifest_names: DataFrame, files: DataFrame, cache_path: str, chunks: int = 8) -> int:
-    """Append preprocessed images of names not yet in the cache; returns chunks written.
+#: Files whose features one task computes and writes; as floats they take 120 MB.
+FILES_PER_PART = 200
 
-    Work is cut into chunks by a hash of the name; each chunk is one append
-    job, so a stopped run keeps finished chunks and a rerun computes only the
-    missing names. Names already cached are never recomputed or duplicated.
+
+def materialize_features(names: DataFrame, files: DataFrame, cache_path: str) -> int:
+    """Append the preprocessed images of ``names`` that are not in the cache yet; returns how many were missing.
+
+    One job reads the files once. Its tasks write their part when they are done, so a run
+    that stops loses only unfinished parts, and the next run computes just those. Encoded
+    files are hashed by name over the tasks; decoded pixels stay in the task that writes
+    them. Files that do not decode have no row and are tried again by each run.
     """
     spark = files.sparkSession
-    written = 0
-    for part in range(chunks):
-        todo = manifest_names.filter(F.pmod(F.xxhash64("image_index"), F.lit(chunks)) == part)
-        try:
-            cached = spark.read.parquet(cache_path).select("image_index")
-            todo = todo.join(cached, "image_index", "left_anti")
-        except Exception as exc:  # the cache does not exist yet
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        rows = images.cached_features(files.join(todo, "image_index", "left_semi"), ["image_index"])
-        # Small row groups: each row is a 600 KB array.
-        rows.write.mode("append").option("parquet.block.size", 16 << 20).parquet(cache_path)
-        written += 1
-    return written
+    todo = names.select("image_index").distinct().join(_cached_names(spark, cache_path), "image_index", "left_anti")
+    # Written down: the cache must not be read while it grows.
+    listed = work_dir(spark, "features_to_do")
+    todo.write.parquet(listed)
+    todo = spark.read.parquet(listed)
+    missing = todo.count()
+    if missing:
+        parts = max(spark.sparkContext.defaultParallelism, -(-missing // FILES_PER_PART))
+        wanted = files.select("image_index", "content").join(todo, "image_index", "left_semi")
+        wanted = wanted.repartition(parts, "image_index").dropDuplicates(["image_index"])
+        append_parts(images.cached_features(wanted, ["image_index"]), cache_path)
+    return missing
+
+
+def _cached_names(spark: SparkSession, cache_path: str) -> DataFrame:
+    try:
+        return spark.read.schema("image_index string").parquet(cache_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "image_index string")
 
 
 def materialize_scan_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a fresh feature cache for the manifest's images (run twice: the second adds nothing)."""
-    names = scan_manifest(spark, data_dir).select("image_index").distinct()
+    """Fill a feature cache with the manifest's images."""
     files = _decodable_top_level(spark, data_dir).select(F.col("file_name").alias("image_index"), "content")
     cache = work_dir(spark, "scan_feature_cache")
-    materialize_features(names, files, cache)
-    materialize_features(names, files, cache)
+    materialize_features(scan_manifest(spark, data_dir), files, cache)
     return read_wide_arrays(spark, cache)
+
+
+def duplicate_pictures(files: DataFrame, lists: DataFrame) -> DataFrame:
+    """Files (``file_name``, ``content``) that show the same picture as another one, whatever their format.
+
+    ``lists`` has the cleaned names of each split list. Returns file_name, ``picture``
+    (the smallest name that shows it), ``copies`` and ``crosses_split``: whether copies
+    are in both the training and the test list. Only names and digests are shuffled.
+    """
+    prints = images.fingerprints(files, ["file_name"]).distinct()
+    listed = lists.groupBy("image_index").agg(
+        F.bool_or(F.col("list_name") == "train_val_list.txt").alias("trained"), F.bool_or(F.col("list_name") == "test_list.txt").alias("tested")
+    )
+    out = work_dir(listed.sparkSession, "fingerprints")
+    prints.join(listed, prints["file_name"] == listed["image_index"], "left").drop("image_index").write.parquet(out)
+    prints = listed.sparkSession.read.parquet(out)
+    crosses = F.coalesce(F.bool_or("trained") & F.bool_or("tested"), F.lit(False))
+    groups = prints.groupBy("picture").agg(F.min("file_name").alias("first"), F.count(F.lit(1)).alias("copies"), crosses.alias("crosses_split"))
+    found = prints.join(groups.filter("copies > 1"), "picture")
+    return found.select("file_name", F.col("first").alias("picture"), "copies", "crosses_split")
+
+
+def find_duplicate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scans stored more than once, and whether their copies leak between the split lists."""
+    files = _decodable_top_level(spark, data_dir).select("file_name", "content")
+    return duplicate_pictures(files, dataset.clean_id_lists(read_table(spark, data_dir, "id_lists")))

@@ -290,3 +290,64 @@ SELECT b.run_id, r.status, r.params['lr'] AS lr, CAST(b.best_epoch AS INTEGER) A
   e.valid_f1, e.valid_auc, e.valid_acc, e.valid_loss, e.valid_recall, e.valid_spec
 FROM b JOIN e ON e.run_id = b.run_id AND e.epoch = b.best_epoch
 LEFT JOIN (SELECT DISTINCT ON (run_id) run_id, status, params FROM runs) r ON r.run_id = b.run_id"""
+
+
+def run_settings(runs: DataFrame) -> DataFrame:
+    """run_id, experiment and status with ``learning_rate`` and ``batch_size`` as numbers; other text gives null."""
+    rate, size = (strip_whitespace(F.col("params")[name]) for name in ("lr", "batch_size"))
+    return runs.select(
+        "run_id",
+        "experiment",
+        "status",
+        F.when(rate.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), rate.try_cast("double")).alias("learning_rate"),
+        F.when(size.rlike("^[+-]?[0-9]+$"), size.try_cast("bigint")).alias("batch_size"),
+    )
+
+
+def sign_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sign run: status, learning rate, batch size, epochs with a validation accuracy, and the best of them."""
+    runs = run_settings(_runs(spark, data_dir)).filter("experiment = 'sign'")
+    accuracy = sign_epoch_accuracy(spark, data_dir)
+    usable = F.when(~F.isnan("value"), F.struct("value", -F.col("epoch")))
+    best = accuracy.groupBy("run_id").agg(F.count(F.lit(1)).alias("epochs"), F.max_by("epoch", usable).alias("best_epoch"), F.max_by("value", usable).alias("best_acc"))
+    return runs.join(best, "run_id", "left").select(
+        "run_id", "status", "learning_rate", "batch_size", F.coalesce("epochs", F.lit(0)).cast("bigint").alias("epochs"), F.col("best_epoch").cast("int").alias("best_epoch"), "best_acc"
+    )
+
+
+_SETTINGS = r"""SELECT DISTINCT ON (run_id) run_id, experiment, status,
+  TRY_CAST(trim(params['lr']) AS DOUBLE) AS learning_rate, TRY_CAST(trim(params['batch_size']) AS BIGINT) AS batch_size FROM runs"""
+SIGN_RUN_REPORT_SQL = f"""
+WITH e AS (SELECT run_id, epoch, value FROM ({EPOCH_ROLLUP_SQL}) WHERE phase = 'valid' AND metric = 'acc' AND value IS NOT NULL),
+b AS (SELECT DISTINCT ON (run_id) run_id, epoch, value FROM e WHERE NOT isnan(value) ORDER BY run_id, value DESC, epoch)
+SELECT r.run_id, r.status, r.learning_rate, r.batch_size, (SELECT count(*) FROM e WHERE e.run_id = r.run_id) AS epochs,
+  CAST(b.epoch AS INTEGER) AS best_epoch, b.value AS best_acc
+FROM ({_SETTINGS}) r LEFT JOIN b USING (run_id) WHERE experiment = 'sign'"""
+
+
+def compare_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign and scan runs per learning rate and batch size: how many crashed, and their best validation values."""
+    runs = run_settings(_runs(spark, data_dir)).filter("experiment in ('sign', 'scan')")
+    sign = runlog.best_by_group(sign_epoch_accuracy(spark, data_dir), ["run_id"], "epoch", "value")
+    scan = runlog.best_by_group(_epochs(spark, data_dir), ["run_id"], "epoch", "valid_f1")
+    best = sign.select(F.lit("sign").alias("experiment"), "run_id", "best_value").union(scan.select(F.lit("scan"), "run_id", "best_value"))
+    top = F.max(F.when(F.col("best_value").isNotNull(), F.struct("best_value", (-F.col("run_id")).alias("first")))).alias("top")
+    settings = runs.join(best, ["experiment", "run_id"], "left").groupBy("experiment", "learning_rate", "batch_size")
+    counted = settings.agg(
+        F.count(F.lit(1)).alias("runs"), F.count_if(F.col("status") == "crashed").alias("crashed"), F.count("best_value").alias("scored"), F.avg("best_value").alias("mean_best"), top
+    )
+    return counted.select(
+        "experiment", "learning_rate", "batch_size", "runs", "crashed", "scored", "mean_best", F.col("top.best_value").alias("top_best"), (-F.col("top.first")).alias("top_run_id")
+    )
+
+
+COMPARE_HYPERPARAMETERS_SQL = f"""
+WITH best AS (
+  SELECT 'sign' AS experiment, run_id, max(value) AS v FROM ({EPOCH_ROLLUP_SQL})
+  WHERE phase = 'valid' AND metric = 'acc' AND NOT isnan(value) GROUP BY run_id
+  UNION ALL SELECT 'scan', run_id, max(valid_f1) FROM ({_LATEST}) WHERE NOT isnan(valid_f1) GROUP BY run_id)
+SELECT experiment, learning_rate, batch_size, count(*) AS runs, count(*) FILTER (WHERE status = 'crashed') AS crashed,
+  count(v) AS scored, avg(v) AS mean_best, max(v) AS top_best, min(run_id) FILTER (WHERE v = top) AS top_run_id
+FROM (SELECT *, max(v) OVER (PARTITION BY experiment, learning_rate, batch_size) AS top
+      FROM ({_SETTINGS}) LEFT JOIN best USING (experiment, run_id) WHERE experiment IN ('sign', 'scan'))
+GROUP BY ALL"""

@@ -60,6 +60,9 @@ CASES = [
     (training_log, "batch_log_late_arrivals"),
     (evaluation, "sign_confusion_pairs"),
     (training_log, "scan_run_report"),
+    (training_log, "sign_run_report"),
+    (training_log, "compare_hyperparameters"),
+    (evaluation, "scan_subgroup_metrics"),
 ]
 
 
