@@ -142,10 +142,10 @@ def near_duplicate_vectors(spark: SparkSession, vectors: DataFrame, key: str = "
     own = saved(spark, own.withColumn("size", F.size("v")), "vectors")
 
     spread = saved(spark, _in_leaves(spark, own, least, trees), "leaves")
-    edges = _compared(spread, ["tree", "size", "leaf"], _joined(least), "a bigint, b bigint")
+    edges = _compared(spark, spread, ["tree", "size", "leaf"], _joined(least), "a bigint, b bigint")
     parts = connected_components(spark, edges)
     members = own.join(parts, "node").select("node", "v", "copies", "component", "size")
-    counts = _compared(saved(spark, members, "members"), ["component", "size"], _counted(least), "node bigint, others bigint")
+    counts = _compared(spark, saved(spark, members, "members"), ["component", "size"], _counted(least), "node bigint, others bigint")
     counts = counts.groupBy("node").agg(F.sum("others").alias("others"))
 
     facts = own.join(parts, "node", "left").join(counts, "node", "left")
@@ -176,18 +176,21 @@ def _in_leaves(spark: SparkSession, own: DataFrame, least: float, trees: int) ->
     return own.select("node", "v", "copies", "size").mapInArrow(run, "node bigint, v array<double>, copies bigint, size int, tree int, leaf bigint")
 
 
-def _compared(rows: DataFrame, group: list[str], compare: Callable, schema: str) -> DataFrame:
+def _compared(spark: SparkSession, rows: DataFrame, group: list[str], compare: Callable, schema: str) -> DataFrame:
     """Run ``compare`` on every pair of blocks of every group.
 
     A group of up to BLOCK rows is one block and meets itself. The rows of a larger one
     are dealt to blocks, and each pair of blocks is a task's work of its own.
     """
+    # Written down, so that Spark knows its size and need not shuffle the rows where it is small.
     large = rows.groupBy(*group).count().filter(F.col("count") > BLOCK).withColumn("blocks", F.ceil(F.col("count") / (BLOCK // 2)).cast("int"))
-    dealt = rows.join(large.drop("count"), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = rows.join(saved(spark, large.drop("count"), "large"), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = dealt.select("*", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return dealt.select(*group, "low", "high", "block", "node", "v", "copies").groupBy(*group, "low", "high").applyInPandas(compare, schema)
+    # Rows that the join has put together by group would otherwise stay together, with all pairs of blocks in one task.
+    dealt = dealt.select(*group, "low", "high", "block", "node", "v", "copies").repartition(*group, "low", "high")
+    return dealt.groupBy(*group, "low", "high").applyInPandas(compare, schema)
 
 
 def _sides(pdf: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

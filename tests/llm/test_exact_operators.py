@@ -7,8 +7,10 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, chat, hosts, vectors, warc
@@ -65,6 +67,23 @@ def test_vector_links_equal_all_pairs(spark):
     assert got == want | {100 + i: (0, 100 + i, True) for i in range(len(odd))}
 
 
+def test_a_large_component_is_compared_by_several_tasks(spark):
+    def place(pdf):
+        return pd.DataFrame({"low": pdf["low"][:1], "high": pdf["high"][:1], "task": [TaskContext.get().partitionId()]})
+
+    joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(4 * vectors.BLOCK).selectExpr("id as node", "array(1D) as v", "1L as copies", "7L as component", "1 as size")
+        pairs = vectors._compared(spark, rows, ["component", "size"], place, "low int, high int, task int").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", joins)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.low, r.high) for r in pairs) == [(a, b) for a in range(8) for b in range(a, 8)]
+    assert len({r.task for r in pairs}) > 4
+
+
 def test_lone_pairs_meet_in_deep_trees():
     rng = np.random.default_rng(6)
     x = rng.normal(size=(4000, 64)) / 8
