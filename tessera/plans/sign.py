@@ -125,6 +125,16 @@ def augment_pixels(df: DataFrame, key, seed: int = SEED, epoch: int = 0, p_flip:
     The random choices are columns hashed from the key, seed and epoch, so a
     retried task redraws the same ones; the pixel work runs per Arrow batch.
     """
+    return augment_packed(packed_pixels(df), key, seed, epoch, p_flip, p_rotate, max_degrees)
+
+
+def packed_pixels(df: DataFrame) -> DataFrame:
+    """The pixel columns as one array column, ``pixels``, beside the other columns; nulls read as 0."""
+    return df.select(*[c for c in df.columns if c not in PIXELS], F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in PIXELS]).alias("pixels"))
+
+
+def augment_packed(df: DataFrame, key, seed: int = SEED, epoch: int = 0, p_flip: float = 0.1, p_rotate: float = 0.2, max_degrees: float = 180.0) -> DataFrame:
+    """``augment_pixels`` for rows with the array column ``pixels``."""
     draws = df.withColumns(
         {
             "flipped": seeded_uniform(seed, f"flip:{epoch}", *key) < p_flip,
@@ -132,9 +142,8 @@ def augment_pixels(df: DataFrame, key, seed: int = SEED, epoch: int = 0, p_flip:
             "_a": (seeded_uniform(seed, f"angle:{epoch}", *key) * 2 - 1) * max_degrees,
         }
     ).withColumn("angle", F.when(F.col("rotated"), F.col("_a")).otherwise(F.lit(0.0))).drop("_a")
-    base = [c for c in df.columns if c not in PIXELS]
-    packed = draws.select(*base, "flipped", "angle", F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in PIXELS]).alias("_px"))
-    fields = [f for f in packed.schema.fields if f.name != "_px"]
+    packed = draws.select(*[c for c in df.columns if c != "pixels"], "flipped", "angle", "pixels")
+    fields = [f for f in packed.schema.fields if f.name != "pixels"]
     out_ddl = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + ["data array<int>"])
     out_schema = _parse_datatype_string(out_ddl)
     flip_idx = np.array([r * SIDE + (SIDE - 1 - c) for r in range(SIDE) for c in range(SIDE)])
@@ -144,7 +153,7 @@ def augment_pixels(df: DataFrame, key, seed: int = SEED, epoch: int = 0, p_flip:
             n = batch.num_rows
             if n == 0:
                 continue
-            px = batch.column("_px").flatten().to_numpy(zero_copy_only=False).reshape(n, SIDE * SIDE).astype(np.int32)
+            px = batch.column("pixels").flatten().to_numpy(zero_copy_only=False).reshape(n, SIDE * SIDE).astype(np.int32)
             flip = batch.column("flipped").to_numpy(zero_copy_only=False)
             angle = batch.column("angle").to_numpy(zero_copy_only=False)
             px = np.where(flip[:, None], px[:, flip_idx], px)

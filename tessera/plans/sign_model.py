@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import argmax
 from ..operators import gradient, metrics, sampling
-from ..session import work_dir
+from ..session import ship_package, work_dir
 from ..sources.runs import log_run
 from . import sign as sign_plan
 
@@ -31,17 +33,25 @@ def usable_rows(df: DataFrame) -> DataFrame:
     )
 
 
-def _standardised(pixels: str) -> F.Column:
-    """The array column's values less their mean, scaled to length 1; an even image is all zeros."""
-    total = F.aggregate(pixels, F.lit(0.0), lambda t, x: t + x)
-    squares = F.aggregate(pixels, F.lit(0.0), lambda t, x: t + x * x)
-    mean = total / F.size(pixels)
-    length = F.sqrt(F.greatest(squares - total * mean, F.lit(1e-9)))
-    return F.transform(pixels, lambda x: (x - mean) / length)
+def standardised(pixels: np.ndarray) -> np.ndarray:
+    """Each row less its mean, scaled to length 1; an even image is all zeros."""
+    centred = pixels - pixels.mean(axis=1, keepdims=True)
+    return centred / np.sqrt(np.maximum((centred * centred).sum(axis=1, keepdims=True), 1e-9))
 
 
 def _with_features(df: DataFrame, pixels: F.Column, *keep: str) -> DataFrame:
-    return df.select(*keep, pixels.alias("pixels")).select(*keep, _standardised("pixels").alias("features"))
+    """``keep`` and the standardised ``pixels`` as ``features``, an Arrow batch at a time."""
+
+    def run(batches):
+        for batch in batches:
+            n = batch.num_rows
+            x = np.asarray(batch.column("pixels").flatten(), dtype=np.float64).reshape(n, -1)
+            lists = pa.FixedSizeListArray.from_arrays(standardised(x).ravel(), x.shape[1]).cast(pa.list_(pa.float64())) if n else pa.array([], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), lists], names=[*keep, "features"])
+
+    ship_package(df.sparkSession)
+    kept = [f"`{k}` {df.schema[k].dataType.simpleString()}" for k in keep]
+    return df.select(*keep, pixels.alias("pixels")).mapInArrow(run, ", ".join([*kept, "features array<double>"]))
 
 
 def evaluate_head(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
@@ -57,19 +67,21 @@ def train_sign_model(spark: SparkSession, data_dir: str, max_epochs: int = 60, p
     """Fit, evaluate, log and save the sign classifier; returns paths and the chosen epoch."""
     table = sign_plan.sign_rows(spark, data_dir, distinct=False, row_id=True)
     sign_plan.check_schema(table)
-    rows = usable_rows(table)
     run_dir = run_dir or work_dir(spark, "sign_run")
+    # Written with one array per image: plans over 784 columns would take longer than the training itself.
+    sign_plan.packed_pixels(usable_rows(table)).write.mode("ignore").parquet(f"{run_dir}/rows")
+    rows = spark.read.parquet(f"{run_dir}/rows")
     train_member = rows.filter(F.col("member") == sign_plan.TRAIN_MEMBER)
     split = sampling.random_split(train_member, ["member", "row_no", "_row_id"], 0.25, SEED, "sign_holdout", names=("train", "valid"))
     split.write.mode("ignore").parquet(f"{run_dir}/split")
     split = spark.read.parquet(f"{run_dir}/split")
-    pixels = F.array(*[F.col(c) for c in sign_plan.PIXELS])
+    pixels = F.col("pixels")
     valid = split.filter(F.col("split") == "valid").transform(_with_features, pixels, "label").persist()
     test = rows.filter(F.col("member") == sign_plan.TEST_MEMBER).transform(_with_features, pixels, "label").persist()
     train_rows = split.filter(F.col("split") == "train").drop("split")
 
     def train_for_epoch(epoch):
-        aug = sign_plan.augment_pixels(train_rows, ["member", "row_no", "_row_id"], SEED, epoch)
+        aug = sign_plan.augment_packed(train_rows, ["member", "row_no", "_row_id"], SEED, epoch)
         return _with_features(aug, F.col("data"), "label")
 
     def evaluate(head, epoch):
