@@ -126,18 +126,21 @@ def train_sign_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["results"]).select("split", "rows", "accuracy")
 
 
-def score_table(head: gradient.LinearHead, table: DataFrame) -> DataFrame:
-    """Logits and predicted class of every row of a wide pixel table with a caller-supplied head.
-
-    Null pixels read as 0; images are standardised as in training.
-    """
-    pixels = F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in sign_plan.PIXELS])
-    feats = _with_features(table, pixels, "member", "row_no", "label")
+def score_packed(head: gradient.LinearHead, rows: DataFrame) -> DataFrame:
+    """Logits and predicted class of every row with the array column ``pixels``; images are standardised as in training."""
+    feats = _with_features(rows, F.col("pixels"), "member", "row_no", "label")
     return gradient.score(feats, "features", head, ["member", "row_no", "label"]).withColumn("predicted", argmax(F.col("logits")))
 
 
+def score_table(head: gradient.LinearHead, table: DataFrame) -> DataFrame:
+    """Logits and predicted class of every row of a wide pixel table with a caller-supplied head; null pixels read as 0."""
+    return score_packed(head, sign_plan.packed_pixels(table))
+
+
 def score_sign_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole sign table with the saved sign classifier."""
     if data_dir not in _SAVED:
         train_sign_model(spark, data_dir)
-    return score_table(load_head(spark, _SAVED[data_dir]), sign_plan.sign_rows(spark, data_dir))
+    # Packed first, so that telling repeated rows apart moves one array and not 784 columns.
+    rows = sign_plan.packed_pixels(sign_plan.sign_rows(spark, data_dir, distinct=False)).dropDuplicates(["member", "row_no"])
+    return score_packed(load_head(spark, _SAVED[data_dir]), rows)
