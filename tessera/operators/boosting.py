@@ -3,14 +3,15 @@
 Every round adds one tree with a value per leaf and class. All nodes of a level share one
 split, as in symmetric trees. A round takes one pass over the rows. It tries a few random
 choices of one feature per level; every task sums the gradients of all classes over the
-joint groups of these features, the executors add the sums up, and the driver picks the
-splits with the largest gain. The same pass measures the validation loss, so training can
+joint groups of these features, and the executors add the sums up and grow a tree of each
+choice. Only these trees reach the driver, which keeps the one with the largest gain. The same pass measures the validation loss, so training can
 wait for a gain as long as it should.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package, work_dir
-from .sums import total
+from .sums import FAN_IN
 
 #: The class scores of all rows are written down every so many rounds; in between, passes add the new trees.
 ROUNDS_PER_TABLE = 25
@@ -151,6 +152,43 @@ def grow_tree(sums: np.ndarray, tables: list, l2: float) -> tuple[list, list, np
     return splits, gains, sums.reshape(2 ** len(tables), -1)
 
 
+def _sums_by_choice(batches) -> dict[int, np.ndarray]:
+    found: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for choice, values in zip(batch.column("choice").to_pylist(), batch.column("values"), strict=True):
+            values = np.asarray(values.values)
+            found[choice] = found[choice] + values if choice in found else values.copy()
+    return found
+
+
+def _add_up(batches):
+    for choice, values in _sums_by_choice(batches).items():
+        yield pa.RecordBatch.from_pydict({"choice": pa.array([choice], pa.int32()), "values": [values]})
+
+
+def grown_trees(parts: DataFrame, tasks: int, choices: list, l2: float) -> list[dict]:
+    """The best tree of each choice, grown on the executors from the sums of ``tasks`` tasks.
+
+    ``parts`` has the columns ``choice`` and ``values``: the validation loss, its rows, and
+    the statistics by statistic and cell. Returns loss, held, splits, gains and leaves.
+    """
+
+    def grow(batches):
+        for choice, values in _sums_by_choice(batches).items():
+            tables = choices[choice]
+            sums = np.moveaxis(values[2:].reshape(-1, *[GROUPS] * len(tables)), 0, -1)
+            splits, gains, leaves = grow_tree(sums, tables, l2)
+            tree = {"choice": choice, "loss": values[0], "held": values[1], "splits": splits, "gains": gains, "leaves": leaves.tolist()}
+            yield pa.RecordBatch.from_pydict({"tree": [json.dumps(tree)]})
+
+    if tasks > FAN_IN:  # in two steps, so that no task adds up the sums of all others
+        groups = math.isqrt(tasks)
+        parts = parts.repartition(groups, F.pmod(F.spark_partition_id(), F.lit(groups))).mapInArrow(_add_up, parts.schema)
+    if tasks > 1:
+        parts = parts.repartition(len(choices), "choice")
+    return sorted((json.loads(r[0]) for r in parts.mapInArrow(grow, "tree string").collect()), key=lambda tree: tree["choice"])
+
+
 @dataclass
 class BoostedTrees:
     """A fitted classifier: encoder, classes in ascending order, starting scores, trees, and gain by feature."""
@@ -233,25 +271,28 @@ def fit_boosted_trees(rows: DataFrame, label: str, classes: list, categorical, n
                 for c, tables in enumerate(choices):
                     place = _places(tables, bins, GROUPS)
                     sums[c] += [np.bincount(place, stat, cells) for stat in stats]
-            yield pa.RecordBatch.from_pydict({"values": [np.concatenate([[loss, held], sums.ravel()])]})
+            for c in range(len(choices)):
+                yield pa.RecordBatch.from_pydict({"choice": pa.array([c], pa.int32()), "values": [np.concatenate([[loss, held], sums[c].ravel()])]})
 
         return run
 
     table = written(given.repartition(tasks).mapInArrow(encode, schema))
     rng, ordered = np.random.default_rng(params.seed), np.arange(len(sizes)) >= len(categorical)
     trees, gains, curve, recent = [], np.zeros((params.rounds, len(sizes))), [], []
+    # A pass sends one set of sums per task, so it has no more tasks than can run at a time, however many rows there are.
+    passes = min(tasks, spark.sparkContext.defaultParallelism)
     while True:
         choices = [draw_groups(rng, sizes, ordered, params.depth) for _ in range(params.choices)]
-        found = total(table.mapInArrow(statistics(choices, recent), "values array<double>"), tasks)
-        curve.append(float(found[0] / max(found[1], 1)))
+        parts = table.coalesce(passes).mapInArrow(statistics(choices, recent), "choice int, values array<double>")
+        found = grown_trees(parts, passes, choices, params.l2)
+        curve.append(float(found[0]["loss"] / max(found[0]["held"], 1)))
         best = int(np.argmin(curve))
         if len(curve) - 1 - best >= params.patience or len(trees) == params.rounds:
             break
-        sums = np.moveaxis(found[2:].reshape(params.choices, 2 * k, *[GROUPS] * params.depth), 1, -1)
-        splits, gained, leaves = max((grow_tree(s, tables, params.l2) for s, tables in zip(sums, choices, strict=True)), key=lambda tree: sum(tree[1]))
-        np.add.at(gains[len(trees)], [feature for feature, _ in splits], gained)
-        g, h = np.split(leaves, 2, axis=1)
-        trees.append(Tree(splits, (params.learning_rate * g / (h + params.l2)).tolist()))
+        tree = max(found, key=lambda tree: sum(tree["gains"]))
+        np.add.at(gains[len(trees)], [feature for feature, _ in tree["splits"]], tree["gains"])
+        g, h = np.split(np.asarray(tree["leaves"]), 2, axis=1)
+        trees.append(Tree(tree["splits"], (params.learning_rate * g / (h + params.l2)).tolist()))
         recent = [*recent, trees[-1]]
         if len(recent) == ROUNDS_PER_TABLE:
             table, old = written(table.mapInArrow(_advance(recent), schema)), table

@@ -1,6 +1,7 @@
 """Boosted trees, calibration and forecasts. All rows are made up for the tests but those of the fleet table."""
 
 import itertools
+import json
 
 import numpy as np
 import pytest
@@ -98,3 +99,28 @@ def test_forest_can_be_loaded(spark, tmp_path):
     loaded = models.Forest.load(str(tmp_path), ["cat"], ["a", "b"])
     odd = spark.createDataFrame([("new", None, float("nan")), (None, 1.0, 0.0)], "cat string, a double, b double")
     assert [r.prediction for r in loaded.predict(odd).collect()] == [r.prediction for r in forest.predict(odd).collect()]
+
+
+def test_sums_sent_in_a_round_do_not_grow_with_the_rows(spark, monkeypatch):
+    """However many tasks the rows were written in, a pass sends at most one set of sums per core, and trees alone to the driver."""
+    seen, grown = [], boosting.grown_trees
+
+    def watched(parts, tasks, choices, l2):
+        found = grown(parts, tasks, choices, l2)
+        seen.append((parts.rdd.getNumPartitions(), len(json.dumps(found))))
+        return found
+
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(boosting, "grown_trees", watched)
+    boosting.fit_boosted_trees(_learnable(spark), "y", ["lo", "mid", "hi"], ["cat"], ["a", "b"], boosting.BoostingParams(rounds=2))
+    assert seen and all(parts <= spark.sparkContext.defaultParallelism and size < 50_000 for parts, size in seen)
+
+
+def test_trees_are_the_same_when_sums_are_added_in_two_steps(spark, monkeypatch):
+    rows, params = _learnable(spark), boosting.BoostingParams(rounds=3)
+    once = boosting.fit_boosted_trees(rows, "y", ["lo", "mid", "hi"], ["cat"], ["a", "b"], params)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(boosting, "FAN_IN", 2)
+    twice = boosting.fit_boosted_trees(rows, "y", ["lo", "mid", "hi"], ["cat"], ["a", "b"], params)
+    assert [t.splits for t in twice.trees] == [t.splits for t in once.trees]
+    assert twice.curve == pytest.approx(once.curve)
