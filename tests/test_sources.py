@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tessera.operators import dataset
+from tessera.sources import files
 from tessera.sources.files import read_csv, read_id_list, write_csv
 from tessera.sources.runs import read_metric_log
 
@@ -53,3 +54,10 @@ def test_small_dataset_helpers(spark):
     assert dataset.fill_missing(df, {"v": "none"}).filter(F.col("v") == "none").count() == 1
     assert dataset.concat_listings(df, df).count() == 6
     assert dataset.select_renamed(df, {"k": "key"}, ["key"]).columns == ["key"]
+
+
+def test_equal_channels_are_stored_once(spark, tmp_path):
+    channel = F.transform(F.sequence(F.lit(1), F.lit(224 * 224)), lambda k: (F.xxhash64(k) / 2.0**63).cast("float"))
+    row = spark.range(1).select("id", F.flatten(F.array(channel, channel, channel)).alias("data"))
+    files.append_parts(row, str(tmp_path / "cache"))
+    assert sum(f.stat().st_size for f in (tmp_path / "cache").glob("*.parquet")) < 1.75 * 4 * 224 * 224
