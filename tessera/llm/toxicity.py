@@ -31,6 +31,8 @@ BIAS = -6.0
 WINDOW = 32
 #: A word beginning speaks for toxicity only if so many different words have it.
 LEAST_FORMS = 4
+#: Training weighs so many steps of the chain at a time, to need little memory.
+STEPS_AT_ONCE = 100_000
 #: Words whose score a task remembers.
 REMEMBERED = 1_000_000
 
@@ -45,6 +47,13 @@ def _features(word: str) -> list[int]:
     return found + [BUCKETS] * (1 + len(BEGINNINGS) - len(found))
 
 
+def _part_id(word: str, length: int | None, ids: dict[str, int]) -> int:
+    """Number of the word, or of its beginning of that length, in ``ids``, where new ones are added; -1 if the word is no longer than that."""
+    if length is None:
+        return ids.setdefault(word, len(ids))
+    return ids.setdefault(word[:length] + "*", len(ids)) if len(word) > length else -1
+
+
 def _first(keys: np.ndarray) -> np.ndarray:
     """True where a key comes up for the first time."""
     found = np.zeros(len(keys), dtype=bool)
@@ -63,28 +72,25 @@ def toxic_markers(words: list[str], tokens: np.ndarray, texts: np.ndarray, toxic
     toxic texts is ``least`` or more.
     """
     size = len(words) + 1
-    before, after = np.roll(tokens, 1), np.roll(tokens, -1)
-    new = np.flatnonzero(_first(before * size + tokens) & _first(after * size + tokens))
-    ids: dict[str, int] = {}
-    parts = [[ids.setdefault(p, len(ids)) for p in _parts(w)] for w in words]
-    table = np.full((len(words), 1 + len(BEGINNINGS)), -1)
-    for row, own in zip(table, parts, strict=True):
-        row[: len(own)] = own
-    seen = np.zeros((2, len(ids)), dtype=np.int64)
-    for column in table.T:
-        part, text = column[tokens[new]], texts[new]
-        part, text = part[part >= 0], text[part >= 0]
-        once = _first(text * len(ids) + part)
-        for k in (0, 1):
-            seen[k] += np.bincount(part[once & (toxic[text] == k)], minlength=len(ids))
-    forms = np.bincount(table[table >= 0], minlength=len(ids))
+    new = np.flatnonzero(_first(np.roll(tokens, 1) * size + tokens) & _first(np.roll(tokens, -1) * size + tokens))
+    tokens, texts = tokens[new], texts[new]
     share = min(max(float(np.mean(toxic)), 1e-6), 1 - 1e-6)
     markers = set()
-    for part, c, t, n in zip(ids, *map(np.ndarray.tolist, seen), forms.tolist(), strict=True):
-        if t >= max(1, 9 * c) and (not part.endswith("*") or len(part) > 4 and n >= LEAST_FORMS):
-            p = (t + 0.01) / (t + c + 0.02)
-            if t * np.log(p / share) + c * np.log((1 - p) / (1 - share)) >= least:
-                markers.add(part)
+    # One kind of part at a time, since there are several times as many parts as words.
+    for length in (None, *BEGINNINGS):
+        ids: dict[str, int] = {}
+        of_word = np.array([_part_id(w, length, ids) for w in words], dtype=np.int64)
+        part = of_word[tokens]
+        once = np.flatnonzero(part >= 0)
+        once = once[_first(texts[once] * len(ids) + part[once])]
+        clean, bad = (np.bincount(part[once[toxic[texts[once]] == k]], minlength=len(ids)) for k in (0, 1))
+        forms = np.bincount(of_word[of_word >= 0], minlength=len(ids))
+        likely = bad >= np.maximum(1, 9 * clean)
+        if length is not None:
+            likely &= (length >= 4) & (forms >= LEAST_FORMS)
+        p = (bad + 0.01) / (bad + clean + 0.02)
+        likely &= bad * np.log(p / share) + clean * np.log((1 - p) / (1 - share)) >= least
+        markers.update(part for part, chosen in zip(ids, likely.tolist(), strict=True) if chosen)
     return markers
 
 
@@ -127,6 +133,13 @@ def forward_backward(scores: np.ndarray, bounds: np.ndarray, steps: np.ndarray)
     return forward, backward
 
 
+def _expected_steps(before: np.ndarray, after: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """How often each step is expected, from the log odds of the tokens before and after it."""
+    logs = np.stack([steps[i, j] + i * before + j * after for i in (0, 1) for j in (0, 1)])
+    odds = np.exp(logs - logs.max(axis=0))
+    return (odds / odds.sum(axis=0)).sum(axis=1).reshape(2, 2)
+
+
 def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
     """Train on the columns ``text`` and ``label`` (1: toxic). Without both labels every token scores clean."""
     weights, steps = np.zeros(BUCKETS + 2), np.array([[0.0, -3.0], [-1.0, -1.0]])
@@ -150,10 +163,13 @@ def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
         return ToxicityModel(weights, steps)
     tokens = np.concatenate(windows)
     wanted = marks[tokens].astype(float)
-    features = np.array([_features(w) for w in ids], dtype=np.int64)
+    features = np.empty((len(ids), 1 + len(BEGINNINGS)), dtype=np.int64)
+    for row, word in zip(features, ids, strict=True):
+        row[:] = _features(word)
     # Otherwise one toxic word would taint the harmless words that begin like it.
     speaks = np.zeros(len(weights), dtype=bool)
-    speaks[[zlib.crc32(p.encode()) % BUCKETS for w in ids for p in _parts(w) if p == w or p in markers]] = True
+    speaks[features[:, 0]] = True
+    speaks[[zlib.crc32(p.encode()) % BUCKETS for p in markers]] = True
     bounds = np.concatenate([[0], np.cumsum([len(w) for w in windows])])
     inner = np.delete(np.arange(len(tokens)), bounds[1:] - 1)
     pairs = np.array([[np.sum((wanted[inner] == i) & (wanted[inner + 1] == j)) for j in (0, 1)] for i in (0, 1)], dtype=float)
@@ -165,10 +181,8 @@ def fit(sample: pd.DataFrame, rounds: int = 40, seed: int = 7) -> ToxicityModel:
         error = 1 / (1 + np.exp(-np.clip(f + b, -50, 50))) - wanted
         by_word = np.bincount(tokens, error, len(ids))
         slope = np.bincount(features.ravel(), np.repeat(by_word, features.shape[1]), BUCKETS + 2)
-        after = (own + b)[inner + 1]
-        logs = np.stack([steps[i, j] + i * f[inner] + j * after for i in (0, 1) for j in (0, 1)])
-        odds = np.exp(logs - logs.max(axis=0))
-        expected = (odds / odds.sum(axis=0)).sum(axis=1).reshape(2, 2)
+        own += b
+        expected = sum(_expected_steps(f[at], own[at + 1], steps) for at in np.array_split(inner, 1 + len(inner) // STEPS_AT_ONCE))
         for x, g, (m, v) in zip((weights, steps), (slope / scale + 1e-5 * weights, (expected - pairs) / scale + 0.05 * steps), state, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)

@@ -1,5 +1,7 @@
 """Held-out accuracy and odd rows of the models that score texts. All texts are made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -91,6 +93,18 @@ def test_toxic_words_of_short_texts_and_last_parts_are_learned(size, first):
     assert [s >= 0.5 for s in scores] == [k % 2 == 1 for k in range(40)]
 
 
+def test_toxicity_is_learned_in_bounded_memory():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{w:x}" for w in rng.integers(1 << 30, 1 << 34, 2000)) + " vileword" * (k % 2) for k in range(60)]
+    sample = pd.DataFrame({"text": texts, "label": [k % 2 for k in range(60)]})
+    tracemalloc.start()
+    toxicity.fit(sample, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # 120,000 different words: less than 500 bytes for each, their beginnings included.
+    assert peak < 60e6
+
+
 def test_only_letters_have_a_language():
     assert [bool(language.LETTER.search(t)) for t in ("½ ² Ⅷ _ 7", "é", "日", "")] == [False, True, True, False]
 
