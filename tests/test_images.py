@@ -104,3 +104,13 @@ def test_sign_flip_twice_is_identity(spark):
     once = df.select(images.flipped_pixels().alias("d")).first()["d"]
     assert once[0] == cols["pixel28"] and once[27] == cols["pixel1"]
     assert [once[r * 28 + (27 - c)] for r in range(28) for c in range(28)] == [cols[f"pixel{k}"] for k in range(1, 785)]
+
+
+def test_grey_scans_are_embedded_in_one_channel(monkeypatch):
+    grey, seen, resample = RNG.integers(0, 256, size=(1, 9, 7), dtype=np.uint8), [], imaging.affine_bilinear_border
+    monkeypatch.setattr(images, "map_images", lambda df, kernel, *args, **kwargs: kernel)
+    monkeypatch.setattr(imaging, "affine_bilinear_border", lambda img, matrix: seen.append(len(img)) or resample(img, matrix))
+    embed = images.embed(None, [], augment=True)
+    found, copied = (embed(img, flip=True, angle=7.0, scale=1.05)["embedding"] for img in (grey, imaging.to_rgb(grey)))
+    assert found == pytest.approx(copied) and len(found) == 3 * 8 * 8
+    assert seen == [1, 1, 3, 3]
