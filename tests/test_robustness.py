@@ -84,6 +84,15 @@ def test_republished_run_loses_its_old_parameters(spark, tmp_path):
     assert spark.read.parquet(paths["tags"]).filter("tag is not null").count() == 0
 
 
+def test_run_folders_are_written_by_several_tasks(spark, tmp_path):
+    runs = spark.range(40).selectExpr("id as run_id", "map('lr', '0.1') as params", "array('gpu') as tags").dropDuplicates(["run_id"])
+    paths = publish_runs(runs, str(tmp_path))
+    for name in ("params", "tags"):
+        parts = [p.name for p in tmp_path.glob(f"{name}/run_id=*/part-*.parquet")]
+        assert len(parts) == 40 and len({p.split("-")[1] for p in parts}) > 1
+    assert spark.read.parquet(paths["params"]).count() == 40
+
+
 def test_files_below_the_scan_folder_are_not_top_level(spark):
     listing = spark.createDataFrame([(f"{SCAN_FOLDER}rejected/a.png", 1), (f"{SCAN_FOLDER}rejected/b.png", 1)], "path string, length bigint")
     assert dataset.list_images(listing, SCAN_FOLDER).count() == 0
