@@ -20,6 +20,8 @@ VALUE_COLUMNS = ["run_id", "phase", "epoch", "batch_idx", "metric", "step", "val
 ROLLUP_KEYS = ["run_id", "epoch", "phase", "metric"]
 #: Rows are stored by a hash of run and epoch, so that a refresh reads only the parts it needs.
 BUCKETS = 32
+#: Every micro-batch writes folders and looks through the curated table, so many small files share one.
+BYTES_PER_TRIGGER = 256 << 20
 
 
 def curated_values(spark: SparkSession, table: str) -> DataFrame:
@@ -45,14 +47,21 @@ def append_values(updates: DataFrame, table: str, part: str) -> None:
 def refresh_rollup(spark: SparkSession, curated: str, rollup: str, part: str) -> None:
     """Compute the rollups of the runs and epochs that ``part`` touched, from all their values."""
     touched = spark.read.parquet(f"{curated}/{part}").select("bucket", "run_id", "epoch").distinct()
-    rows = spark.read.parquet(curated).join(touched, ["bucket", "run_id", "epoch"], "left_semi").select(*VALUE_COLUMNS)
+    # Parts that hold only runs outside this range are skipped by their statistics.
+    first, last = touched.agg(F.min("run_id"), F.max("run_id")).first()
+    known = spark.read.parquet(curated).filter(F.col("run_id").between(first, last))
+    rows = known.join(touched, ["bucket", "run_id", "epoch"], "left_semi").select(*VALUE_COLUMNS)
     fresh = runlog.rollup_batches(runlog.latest_batch_values(rows)).withColumn("refreshed_at", F.current_timestamp())
     fresh.write.mode("overwrite").parquet(f"{rollup}/{part}")
 
 
-def batch_log_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
-    """The batch log as a file stream: new Parquet files in ``folder``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(folder)
+def batch_log_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """The batch log as a file stream: new Parquet files in ``folder``, oldest first.
+
+    A micro-batch takes files up to BYTES_PER_TRIGGER, however many they are, or ``files_per_trigger`` of them.
+    """
+    limit = ("maxBytesPerTrigger", BYTES_PER_TRIGGER) if files_per_trigger is None else ("maxFilesPerTrigger", files_per_trigger)
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def start_ingest(stream: DataFrame, curated: str, checkpoint: str, rollup: str | None = None, available_now: bool = True) -> StreamingQuery:

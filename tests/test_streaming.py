@@ -49,6 +49,16 @@ def test_batch_log_stream_matches_batch(spark, sf001):
     assert curated.count() == runlog.latest_batch_values(log).count()
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    row = "1L as run_id, 'train' as phase, 0 as epoch, cast(id as int) as batch_idx, 'loss' as metric, 1L as step, 0.5D as value, 8 as batch_size, now() as logged_at, now() as ingested_at"
+    log = spark.range(6).selectExpr(*row.split(", "))
+    log.repartition(6, "batch_idx").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "log"))
+    stream = batch_log.batch_log_stream(spark, str(tmp_path / "log"), log.schema)
+    batch_log.start_ingest(stream, str(tmp_path / "curated"), str(tmp_path / "progress"), str(tmp_path / "rollup")).awaitTermination()
+    assert len(glob.glob(str(tmp_path / "curated/stream=*/batch=*"))) == 1
+    assert [(r.value, r.batches, r.rows_seen) for r in batch_log.current_rollups(spark, str(tmp_path / "rollup")).collect()] == [(0.5, 6, 48)]
+
+
 def test_crash_while_writing_loses_no_rows(spark, sf001, monkeypatch):
     log = read_table(spark, sf001, "batch_log").filter("epoch < 2")
     landing = tempfile.mkdtemp(prefix="landing-")
