@@ -114,3 +114,23 @@ def test_grey_scans_are_embedded_in_one_channel(monkeypatch):
     found, copied = (embed(img, flip=True, angle=7.0, scale=1.05)["embedding"] for img in (grey, imaging.to_rgb(grey)))
     assert found == pytest.approx(copied) and len(found) == 3 * 8 * 8
     assert seen == [1, 1, 3, 3]
+
+
+def test_rotation_matches_brute_force():
+    img, matrix = RNG.random((2, 70, 61)), imaging.rotation_matrix(25.0)
+    found = imaging.affine_bilinear_border(img, matrix)
+    for i, j in [(0, 0), (0, 60), (69, 0), (69, 60), (55, 3), (56, 40), (31, 30)]:
+        x, y = matrix @ [(2 * j + 1) / 61 - 1, (2 * i + 1) / 70 - 1]
+        sx, sy = min(max(((x + 1) * 61 - 1) / 2, 0), 60), min(max(((y + 1) * 70 - 1) / 2, 0), 69)
+        near = [(a, b, (1 - abs(sy - a)) * (1 - abs(sx - b))) for a in range(70) for b in range(61) if abs(sy - a) < 1 and abs(sx - b) < 1]
+        assert found[:, i, j] == pytest.approx(sum(img[:, a, b] * weight for a, b, weight in near))
+
+
+def test_pixels_of_grey_scans_are_measured_in_one_channel(monkeypatch):
+    grey, copied = RNG.integers(0, 256, size=(1, 9, 7), dtype=np.uint8), []
+    monkeypatch.setattr(images, "map_images", lambda df, kernel, *args, **kwargs: kernel)
+    measure = images.pixel_moments(None, [], 14)
+    of_copies = measure(imaging.to_rgb(grey))
+    monkeypatch.setattr(imaging, "to_rgb", lambda img: copied.append(img.shape) or np.repeat(img, 3, axis=0))
+    assert measure(grey) == pytest.approx(of_copies) and of_copies["n"] == 3 * 14 * 14
+    assert not copied
