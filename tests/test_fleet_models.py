@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import boosting, models
+from tessera.operators import boosting, models, sampling
 from tessera.plans import fleet_model
 
 
@@ -124,3 +124,16 @@ def test_trees_are_the_same_when_sums_are_added_in_two_steps(spark, monkeypatch)
     twice = boosting.fit_boosted_trees(rows, "y", ["lo", "mid", "hi"], ["cat"], ["a", "b"], params)
     assert [t.splits for t in twice.trees] == [t.splits for t in once.trees]
     assert twice.curve == pytest.approx(once.curve)
+
+
+def test_a_split_leaves_the_rows_where_they_are(spark):
+    """The small table of buckets goes to the rows, even if Spark would not broadcast a table by itself."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        split = sampling.random_split(spark.range(100), ["id"])
+        assert "BuildRight" in split._jdf.queryExecution().executedPlan().toString()
+        assert {r["split"]: r["count"] for r in split.groupBy("split").count().collect()} == {"train": 80, "test": 20}
+    finally:
+        spark.conf.set(name, before)
