@@ -58,6 +58,9 @@ def run_fleet_experiment(spark: SparkSession, data_dir: str, params: boosting.Bo
     train, test = split.filter("split = 'train'").drop("split"), split.filter("split = 'test'")
     # Training stops by a part of the training rows, not by the holdout.
     inner = sampling.random_split(train, ["car_id", "_row_id"], 0.2, SEED, "fleet_early_stop", names=("fit", "valid"))
+    # Written down, since fitting reads the rows many times and would split them anew each time.
+    inner.write.parquet(f"{run_dir}/training")
+    inner = spark.read.parquet(f"{run_dir}/training")
     classes = [r[0] for r in table.select(label).distinct().collect()]
     model = boosting.fit_boosted_trees(inner.withColumn("valid", F.col("split") == "valid"), label, classes, categorical, numeric, params)
     model.save(spark, f"{run_dir}/model")

@@ -137,3 +137,19 @@ def test_a_split_leaves_the_rows_where_they_are(spark):
         assert {r["split"]: r["count"] for r in split.groupBy("split").count().collect()} == {"train": 80, "test": 20}
     finally:
         spark.conf.set(name, before)
+
+
+def test_training_rows_are_split_once(spark, sf001, monkeypatch):
+    """Fitting reads them many times, so they come from a written table and not from a shuffle."""
+
+    class Fitting(Exception):
+        pass
+
+    def fit(rows, *_):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "/training" in rows.inputFiles()[0] and "Exchange" not in plan and "Join" not in plan
+        raise Fitting
+
+    monkeypatch.setattr(boosting, "fit_boosted_trees", fit)
+    with pytest.raises(Fitting):
+        fleet_model.run_fleet_experiment(spark, sf001)
