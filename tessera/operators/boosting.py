@@ -1,11 +1,12 @@
 """Multiclass boosted trees from gradient histograms.
 
 Every round adds one tree with a value per leaf and class. All nodes of a level share one
-split, as in symmetric trees. A round takes one pass over the rows. It tries a few random
-choices of one feature per level; every task sums the gradients of all classes over the
-joint groups of these features, and the executors add the sums up and grow a tree of each
-choice. Only these trees reach the driver, which keeps the one with the largest gain. The same pass measures the validation loss, so training can
-wait for a gain as long as it should.
+split, as in symmetric trees. A round tries a few random choices of one feature per level
+and takes a pass over the rows for every two levels: every task sums the gradients of all
+classes over the nodes found so far and the joint groups of the next features, and the
+executors add the sums up and grow the trees of all choices. Only these trees reach the
+driver, which keeps the one with the largest gain. The first pass also measures the
+validation loss, so training can wait for a gain as long as it should.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ ROUNDS_PER_TABLE = 25
 ROWS_PER_TASK = 50_000
 #: A pass tells so many groups of a feature's bins apart; the groups are drawn anew each round.
 GROUPS = 8
+#: Levels that a pass adds to the trees. The sums that its tasks send grow by GROUPS with each level.
+LEVELS_PER_PASS = 2
 
 
 @dataclass
@@ -127,11 +130,11 @@ def draw_groups(rng: np.random.Generator, sizes: np.ndarray, ordered: np.ndarray
     return tables
 
 
-def grow_tree(sums: np.ndarray, tables: list, l2: float) -> tuple[list, list, np.ndarray]:
-    """(splits, gain of each, statistics by leaf) of the best tree, level by level.
+def grow_tree(sums: np.ndarray, tables: list, l2: float, nodes: int = 1) -> tuple[list, list, np.ndarray]:
+    """(splits, gain of each, statistics by leaf) of the best levels below ``nodes``, one after the other.
 
-    ``sums`` has an axis of groups for each level, and last the statistics: gradients of
-    all classes, then their curvatures.
+    ``sums`` has an axis of nodes if there are several, an axis of groups for each level,
+    and last the statistics: gradients of all classes, then their curvatures.
     """
 
     def quality(part):
@@ -139,8 +142,9 @@ def grow_tree(sums: np.ndarray, tables: list, l2: float) -> tuple[list, list, np
         return (g * g / (h + l2)).sum(axis=-1)
 
     splits, gains = [], []
-    for level, (feature, groups) in enumerate(tables):
-        part = sums.sum(axis=tuple(range(level + 1, len(tables)))).reshape(2**level, GROUPS, -1)
+    sums = sums.reshape(nodes, *[GROUPS] * len(tables), sums.shape[-1])
+    for level, (feature, groups) in enumerate(tables, 1):
+        part = sums.sum(axis=tuple(range(level + 1, len(tables) + 1))).reshape(-1, GROUPS, sums.shape[-1])
         left = np.cumsum(part, axis=1)
         whole = left[:, -1:]
         gain = (quality(left) + quality(whole - left) - quality(whole)).sum(axis=0)
@@ -149,7 +153,7 @@ def grow_tree(sums: np.ndarray, tables: list, l2: float) -> tuple[list, list, np
         gains.append(float(gain[cut]))
         below, above = np.split(sums, [cut + 1], axis=level)
         sums = np.stack([below.sum(axis=level), above.sum(axis=level)], axis=level)
-    return splits, gains, sums.reshape(2 ** len(tables), -1)
+    return splits, gains, sums.reshape(nodes * 2 ** len(tables), -1)
 
 
 def _sums_by_choice(batches) -> dict[int, np.ndarray]:
@@ -167,17 +171,20 @@ def _add_up(batches):
 
 
 def grown_trees(parts: DataFrame, tasks: int, choices: list, l2: float) -> list[dict]:
-    """The best tree of each choice, grown on the executors from the sums of ``tasks`` tasks.
+    """The next levels of each choice's tree, grown on the executors from the sums of ``tasks`` tasks.
 
-    ``parts`` has the columns ``choice`` and ``values``: the validation loss, its rows, and
-    the statistics by statistic and cell. Returns loss, held, splits, gains and leaves.
+    A choice has the splits found so far and the groups of the next levels. ``parts`` has the
+    columns ``choice`` and ``values``: the validation loss, its rows, and the statistics by
+    statistic and cell. Returns loss, held, splits, gains and leaves; the splits and gains
+    are those of the new levels.
     """
 
     def grow(batches):
         for choice, values in _sums_by_choice(batches).items():
-            tables = choices[choice]
-            sums = np.moveaxis(values[2:].reshape(-1, *[GROUPS] * len(tables)), 0, -1)
-            splits, gains, leaves = grow_tree(sums, tables, l2)
+            above, tables = choices[choice]
+            nodes = 2 ** len(above)
+            sums = values[2:].reshape(-1, nodes * GROUPS ** len(tables)).T
+            splits, gains, leaves = grow_tree(sums, tables, l2, nodes)
             tree = {"choice": choice, "loss": values[0], "held": values[1], "splits": splits, "gains": gains, "leaves": leaves.tolist()}
             yield pa.RecordBatch.from_pydict({"tree": [json.dumps(tree)]})
 
@@ -256,7 +263,7 @@ def fit_boosted_trees(rows: DataFrame, label: str, classes: list, categorical, n
         return spark.read.parquet(path).persist()
 
     def statistics(choices: list, recent: list):
-        cells = GROUPS**params.depth
+        cells = max(2 ** len(above) * GROUPS ** len(tables) for above, tables in choices)
 
         def run(batches):
             sums, loss, held = np.zeros((len(choices), 2 * k, cells)), 0.0, 0
@@ -268,8 +275,8 @@ def fit_boosted_trees(rows: DataFrame, label: str, classes: list, categorical, n
                 held += valid.sum()
                 p, bins = p[~valid], bins[~valid]
                 stats = np.concatenate([np.eye(k)[y[~valid]] - p, p * (1 - p)], axis=1).T
-                for c, tables in enumerate(choices):
-                    place = _places(tables, bins, GROUPS)
+                for c, (above, tables) in enumerate(choices):
+                    place = _places(above, bins, 2) * GROUPS ** len(tables) + _places(tables, bins, GROUPS)
                     sums[c] += [np.bincount(place, stat, cells) for stat in stats]
             for c in range(len(choices)):
                 yield pa.RecordBatch.from_pydict({"choice": pa.array([c], pa.int32()), "values": [np.concatenate([[loss, held], sums[c].ravel()])]})
@@ -281,14 +288,24 @@ def fit_boosted_trees(rows: DataFrame, label: str, classes: list, categorical, n
     trees, gains, curve, recent = [], np.zeros((params.rounds, len(sizes))), [], []
     # A pass sends one set of sums per task, so it has no more tasks than can run at a time, however many rows there are.
     passes = min(tasks, spark.sparkContext.defaultParallelism)
-    while True:
-        choices = [draw_groups(rng, sizes, ordered, params.depth) for _ in range(params.choices)]
+
+    def grown(drawn: list, found: list) -> list:
+        """The trees ``found`` with the next levels of the features ``drawn`` for each."""
+        level = len(found[0]["splits"])
+        choices = [(tree["splits"], tables[level : level + LEVELS_PER_PASS]) for tree, tables in zip(found, drawn, strict=True)]
         parts = table.coalesce(passes).mapInArrow(statistics(choices, recent), "choice int, values array<double>")
-        found = grown_trees(parts, passes, choices, params.l2)
+        new = grown_trees(parts, passes, choices, params.l2)
+        return [tree | {k: old[k] + tree[k] for k in ("splits", "gains")} for old, tree in zip(found, new, strict=True)]
+
+    while True:
+        drawn = [draw_groups(rng, sizes, ordered, params.depth) for _ in range(params.choices)]
+        found = grown(drawn, [{"splits": [], "gains": []}] * len(drawn))
         curve.append(float(found[0]["loss"] / max(found[0]["held"], 1)))
         best = int(np.argmin(curve))
         if len(curve) - 1 - best >= params.patience or len(trees) == params.rounds:
             break
+        while len(found[0]["splits"]) < params.depth:
+            found = grown(drawn, found)
         tree = max(found, key=lambda tree: sum(tree["gains"]))
         np.add.at(gains[len(trees)], [feature for feature, _ in tree["splits"]], tree["gains"])
         g, h = np.split(np.asarray(tree["leaves"]), 2, axis=1)

@@ -126,6 +126,24 @@ def test_trees_are_the_same_when_sums_are_added_in_two_steps(spark, monkeypatch)
     assert twice.curve == pytest.approx(once.curve)
 
 
+def test_tasks_send_few_sums_for_the_same_trees(spark, monkeypatch):
+    """A tree grows by some levels a pass, since the sums for all levels at once are thousands of cells."""
+    rows, params = _learnable(spark), boosting.BoostingParams(rounds=3)
+    sizes, grown = [], boosting.grown_trees
+
+    def watched(parts, *rest):
+        sizes.extend(r[0] for r in parts.select(F.size("values")).collect())
+        return grown(parts, *rest)
+
+    monkeypatch.setattr(boosting, "grown_trees", watched)
+    model = boosting.fit_boosted_trees(rows, "y", ["lo", "mid", "hi"], ["cat"], ["a", "b"], params)
+    assert sizes and max(sizes) <= 2 + 2 * 3 * 256
+    monkeypatch.setattr(boosting, "LEVELS_PER_PASS", params.depth)
+    at_once = boosting.fit_boosted_trees(rows, "y", ["lo", "mid", "hi"], ["cat"], ["a", "b"], params)
+    assert [t.splits for t in model.trees] == [t.splits for t in at_once.trees] and all(len(t.splits) == params.depth for t in model.trees)
+    assert model.curve == pytest.approx(at_once.curve) and model.gains == pytest.approx(at_once.gains)
+
+
 def test_a_split_leaves_the_rows_where_they_are(spark):
     """The small table of buckets goes to the rows, even if Spark would not broadcast a table by itself."""
     name = "spark.sql.autoBroadcastJoinThreshold"
