@@ -157,6 +157,15 @@ def test_a_split_leaves_the_rows_where_they_are(spark):
         spark.conf.set(name, before)
 
 
+def test_a_split_moves_only_the_rows_near_the_cut(spark):
+    """Rows that are clearly on one side keep their partition; the others come after those, from the sort."""
+    rows = spark.range(0, 200_000, 1, 4)
+    split = sampling.random_split(rows, ["id"]).withColumn("moved", F.spark_partition_id() >= 4)
+    counts = {(r["split"], r["moved"]): r["count"] for r in split.groupBy("split", "moved").count().collect()}
+    assert counts["train", False] + counts["train", True] == 160_000 and sum(counts.values()) == 200_000
+    assert 0 < counts["train", True] + counts["test", True] < 25_000
+
+
 def test_training_rows_are_split_once(spark, sf001, monkeypatch):
     """Fitting reads them many times, so they come from a written table and not from a shuffle."""
 
